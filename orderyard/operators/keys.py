@@ -23,27 +23,36 @@ def _num_partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+SMALL_ID_ROWS = 200_000
+
+
 def assign_dense_ids(df: DataFrame, keys: list[str], id_col: str, start=0,
                      num_partitions: int | None = None) -> DataFrame:
     """Add `id_col` numbering rows start+1, start+2, ... in ascending key order, NULLs first.
 
-    Rows are expected to be distinct on `keys`; `start` may be an int or a one-value Column.
+    Rows are expected to be distinct on `keys`. The source is materialized once
+    with a reliable checkpoint and counted. Up to SMALL_ID_ROWS rows are numbered
+    by one ordered window (a proven bound on that single task); larger inputs
+    take the range-partitioned path, which never gathers rows in one place.
     """
-    n = num_partitions or _num_partitions(df)
     order = [F.col(k).asc_nulls_first() for k in keys]
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    src = df.checkpoint(eager=True)
+    if src.count() <= SMALL_ID_ROWS:
+        return src.withColumn(id_col, (F.lit(start) + F.row_number().over(Window.orderBy(*order))).cast("long"))
+    n = num_partitions or _num_partitions(src)
+    ranged = src.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ranged = ranged.checkpoint(eager=True)
     positioned = (ranged
                   .withColumn("_pos", F.monotonically_increasing_id())
                   .withColumn("_part", F.shiftright("_pos", _LOCAL_BITS))
                   .withColumn("_local", F.col("_pos").bitwiseAND((1 << _LOCAL_BITS) - 1)))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: the broadcast is bounded by the partition count.
     offsets = (positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
                .select("_part", "_offset"))
-    start_col = start if not isinstance(start, (int,)) else F.lit(start)
     numbered = (positioned.join(F.broadcast(offsets), "_part")
-                .withColumn(id_col, (start_col + F.col("_offset") + F.col("_local") + 1).cast("long")))
+                .withColumn(id_col, (F.lit(start) + F.col("_offset") + F.col("_local") + 1).cast("long")))
     return numbered.drop("_pos", "_part", "_local", "_offset")
 
 

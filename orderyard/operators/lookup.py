@@ -25,3 +25,13 @@ def null_safe_condition(left: DataFrame, right: DataFrame, cols: list[str]) -> C
         part = left[c].eqNullSafe(right[c])
         cond = part if cond is None else cond & part
     return cond
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Hash-spread an input that arrives in fewer partitions than the cluster has
+    cores (a few large files) on its first column, so row-wise work runs on every
+    core. Inputs that are already split widely are returned unchanged, with no shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *df.columns[:1])

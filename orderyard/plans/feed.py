@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderyard.functions.dates import parse_mdy
-from orderyard.functions.numbers import (
-    or_zero_if_blank, parse_discount, parse_money, parse_whole)
-from orderyard.functions.text import blank_to_null, is_blank, too_wide
+from orderyard.functions.numbers import parse_discount, parse_money, parse_whole
+from orderyard.functions.text import is_blank, too_wide
 from orderyard.schemas import FEED_RENAMES, ORDER_FEED_FIELDS, feed_width
 
 TEXT_FIELDS = ["order_id", "ship_mode", "customer_id", "customer_name", "segment",
@@ -32,17 +31,30 @@ TYPED_FEED_COLUMNS = [
 ]
 
 
-def _reasons(raw: DataFrame, typed: dict[str, Column]) -> Column:
+PARSED = {
+    "order_date": lambda c: parse_mdy(c),
+    "ship_date": lambda c: parse_mdy(c),
+    "quantity": lambda c: parse_whole(c, "int"),
+    "discount": lambda c: parse_discount(c),
+    "sales": lambda c: parse_money(c),
+    "profit": lambda c: parse_money(c),
+    "shipping_cost": lambda c: parse_money(c),
+}
+MEASURE_TYPES = {"quantity": "int", "discount": "decimal(5,2)", "sales": "decimal(12,2)",
+                 "profit": "decimal(12,2)", "shipping_cost": "decimal(12,2)"}
+
+
+def _reasons() -> Column:
     checks = []
     for code in ("order_id", "customer_id", "product_id"):
-        checks.append((is_blank(raw[code]), f"blank {FEED_RENAMES[code]}"))
+        checks.append((F.col(f"_b_{code}"), f"blank {FEED_RENAMES[code]}"))
     for d in ("order_date", "ship_date"):
-        checks.append((is_blank(raw[d]), f"blank {d}"))
-        checks.append((~is_blank(raw[d]) & typed[d].isNull(), f"bad {d}"))
+        checks.append((F.col(f"_b_{d}"), f"blank {d}"))
+        checks.append((~F.col(f"_b_{d}") & F.col(f"_p_{d}").isNull(), f"bad {d}"))
     for m in MONEY_FIELDS + ["quantity", "discount"]:
-        checks.append((typed[m].isNull(), f"bad {m}"))
+        checks.append((~F.col(f"_b_{m}") & F.col(f"_p_{m}").isNull(), f"bad {m}"))
     for name in ORDER_FEED_FIELDS[1:]:
-        checks.append((~is_blank(raw[name]) & too_wide(raw[name], feed_width(name)),
+        checks.append((~F.col(f"_b_{name}") & too_wide(F.col(name), feed_width(name)),
                        f"too wide {FEED_RENAMES.get(name, name)}"))
     return F.concat_ws("; ", *[F.when(cond, F.lit(label)) for cond, label in checks])
 
@@ -55,29 +67,32 @@ def type_order_feed(raw: DataFrame) -> DataFrame:
     is digits; discount rounds half up to 4 places, then 2; blank measures are 0.
     Rows with a blank code or date, a malformed or oversized number, or text
     wider than its column are rejected.
+
+    Three stacked projections, all in one codegen stage: blank flags and parsed
+    values are computed once, then the reasons read them, then the output.
     """
-    typed = {
-        "order_date": parse_mdy(raw["order_date"]),
-        "ship_date": parse_mdy(raw["ship_date"]),
-        "quantity": or_zero_if_blank(raw["quantity"], parse_whole(raw["quantity"], "int"), "int"),
-        "discount": or_zero_if_blank(raw["discount"], parse_discount(raw["discount"]), "decimal(5,2)"),
-    }
-    for m in MONEY_FIELDS:
-        typed[m] = or_zero_if_blank(raw[m], parse_money(raw[m]), "decimal(12,2)")
-    staged = raw.select(
+    fields = ORDER_FEED_FIELDS[1:]
+    flagged = raw.select(
+        "row_id", *fields,
+        *[is_blank(F.col(f)).alias(f"_b_{f}") for f in fields],
+        *[parse(F.col(f)).alias(f"_p_{f}") for f, parse in PARSED.items()],
+    )
+    values = flagged.select(
         "row_id",
-        *[blank_to_null(raw[f]).alias(FEED_RENAMES.get(f, f)) for f in TEXT_FIELDS],
-        *[typed[k].alias(k) for k in typed],
-        _reasons(raw, typed).alias("_reasons"),
+        *[F.when(~F.col(f"_b_{f}"), F.col(f)).alias(FEED_RENAMES.get(f, f)) for f in TEXT_FIELDS],
+        F.col("_p_order_date").alias("order_date"), F.col("_p_ship_date").alias("ship_date"),
+        *[F.when(F.col(f"_b_{m}"), F.lit(0).cast(t)).otherwise(F.col(f"_p_{m}")).alias(m)
+          for m, t in MEASURE_TYPES.items()],
+        _reasons().alias("_reasons"),
     )
     accepted = F.col("_reasons") == F.lit("")
     keep = [c for c in TYPED_FEED_COLUMNS if c not in ("row_id", "accepted", "reject_reason")]
-    return staged.select(
+    return values.select(
         "row_id",
         accepted.alias("accepted"),
         F.when(~accepted, F.col("_reasons")).alias("reject_reason"),
         *[F.when(accepted, F.col(c)).alias(c) for c in keep],
-    ).select(*TYPED_FEED_COLUMNS)
+    )
 
 
 RETURNED_VALUES = ["Y", "YES", "TRUE", "T", "RETURNED"]  # flags meaning "returned", after trim and upper-case

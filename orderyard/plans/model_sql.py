@@ -91,20 +91,25 @@ MODEL_CTES = ", ".join([
     f"FROM (SELECT DISTINCT category FROM acc WHERE category IS NOT NULL))",
     f"geo AS (SELECT CAST(row_number() OVER (ORDER BY {_GEO_ORDER}) AS BIGINT) AS geo_id, "
     f"{', '.join(_GEO)}, {_AS_OF} AS tbl_last_dt FROM (SELECT DISTINCT {', '.join(_GEO)} FROM acc))",
-    f"sub_first AS (SELECT sub_category, arg_min(category, row_id) AS category FROM acc "
-    f"WHERE category IS NOT NULL AND sub_category IS NOT NULL GROUP BY sub_category)",
+    f"sub_rows AS (SELECT * FROM acc WHERE category IS NOT NULL AND sub_category IS NOT NULL)",
+    f"sub_first AS (SELECT DISTINCT r.sub_category, r.category FROM sub_rows r "
+    f"JOIN (SELECT sub_category, min(row_id) AS row_id FROM sub_rows GROUP BY sub_category) m "
+    f"ON m.sub_category = r.sub_category AND m.row_id = r.row_id)",
     f"subcategory AS (SELECT CAST(row_number() OVER (ORDER BY s.sub_category) AS BIGINT) AS subcategory_id, "
     f"s.sub_category AS subcategory_name, c.category_id, {_AS_OF} AS tbl_last_dt "
     f"FROM sub_first s JOIN category c ON c.category_name = s.category)",
-    f"product_last AS (SELECT product_code, arg_max(product_name, row_id) AS product_name, "
-    f"arg_max(sub_category, row_id) AS sub_category FROM acc "
-    f"WHERE sub_category IN (SELECT subcategory_name FROM subcategory) AND length(product_code) <= 30 "
-    f"GROUP BY product_code)",
+    f"product_rows AS (SELECT * FROM acc WHERE sub_category IN (SELECT subcategory_name FROM subcategory) "
+    f"AND length(product_code) <= 30)",
+    f"product_last AS (SELECT DISTINCT r.product_code, r.product_name, r.sub_category FROM product_rows r "
+    f"JOIN (SELECT product_code, max(row_id) AS row_id FROM product_rows GROUP BY product_code) m "
+    f"ON m.product_code = r.product_code AND m.row_id = r.row_id)",
     f"product AS (SELECT CAST(row_number() OVER (ORDER BY p.product_code) AS BIGINT) AS product_id, "
     f"p.product_code, p.product_name, s.subcategory_id, {_AS_OF} AS tbl_last_dt "
     f"FROM product_last p JOIN subcategory s ON s.subcategory_name = p.sub_category)",
-    f"customer_last AS (SELECT customer_code, arg_max(customer_name, row_id) AS customer_name, "
-    f"arg_max(segment, row_id) AS segment FROM acc WHERE segment IS NOT NULL GROUP BY customer_code)",
+    f"customer_rows AS (SELECT * FROM acc WHERE segment IS NOT NULL)",
+    f"customer_last AS (SELECT DISTINCT r.customer_code, r.customer_name, r.segment FROM customer_rows r "
+    f"JOIN (SELECT customer_code, max(row_id) AS row_id FROM customer_rows GROUP BY customer_code) m "
+    f"ON m.customer_code = r.customer_code AND m.row_id = r.row_id)",
     f"customer AS (SELECT CAST(row_number() OVER (ORDER BY c.customer_code) AS BIGINT) AS customer_id, "
     f"c.customer_code, c.customer_name, s.segment_id, {_AS_OF} AS tbl_last_dt "
     f"FROM customer_last c JOIN segment s ON s.segment_name = c.segment)",

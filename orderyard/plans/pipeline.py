@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderyard.operators.lookup import spread
 from orderyard.plans.feed import type_order_feed
 from orderyard.plans.normalize import MODEL_TABLES, Model, apply_batch, dropped_rows
 from orderyard.sources.store import TableStore
@@ -37,7 +38,7 @@ def stage_feed(store: TableStore, feed: DataFrame, name: str = "stg_orders") ->
     """Type the raw feed once and publish it split by `accepted`, so readers of
     either side prune the other at the scan."""
     if not store.has(name):
-        store.write(name, type_order_feed(feed), partition_by=["accepted"])
+        store.write(name, type_order_feed(spread(feed)), partition_by=["accepted"])
     typed = store.read(name)
     return typed.withColumn("accepted", F.col("accepted").cast("boolean"))
 
