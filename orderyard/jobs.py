@@ -14,11 +14,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderyard import DEFAULT_AS_OF
-from orderyard.plans import reports
+from orderyard import DEFAULT_AS_OF, INCREMENT_AS_OF
+from orderyard.plans import changes, extracts, reports
+from orderyard.schemas import FACT_EXTRACT_FIELDS
+from orderyard.sources import csv
 from orderyard.plans.normalize import PUBLIC_COLUMNS, public
 from orderyard.plans.pipeline import NormalizedLoad, load_counts, load_normalized
-from orderyard.sources.inputs import read_order_feed, read_return_feed
+from orderyard.sources.inputs import read_order_feed, read_return_feed, read_table
 from orderyard.sources.store import TableStore, shared_work_dir
 
 _RUNS: dict[tuple, str] = {}
@@ -107,3 +109,116 @@ orders_by_priority = _report(reports.orders_by_priority)
 monthly_sales_by_market = _report(reports.monthly_sales_by_market)
 returned_sales_by_category = _report(reports.returned_sales_by_category)
 entity_record_counts = _report(reports.entity_record_counts)
+
+
+# --- changes -------------------------------------------------------------------------------
+
+def _change_store(spark: SparkSession, sf_dir: str, label: str) -> TableStore:
+    return TableStore(spark, _run_root(spark, ("changes", label, sf_dir), label))
+
+
+def _lines(load: NormalizedLoad) -> DataFrame:
+    return public(load.model, "order_product")
+
+
+def delete_order_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Order lines left after the delete requests; deleted lines go to the history table."""
+    load = normalized_load(spark, sf_dir)
+    deletes = read_table(spark, sf_dir, "line_deletes")
+    store = _change_store(spark, sf_dir, "deletes")
+    lines = _lines(load)
+    store.write_once("order_product_history", lambda: changes.archive_deleted_lines(lines, deletes))
+    return store.write_once("order_product", lambda: changes.delete_order_lines(lines, deletes))
+
+
+def archive_deleted_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """History rows of the deleted lines, each stamped with its earliest delete request."""
+    delete_order_lines(spark, sf_dir)
+    return _change_store(spark, sf_dir, "deletes").read("order_product_history")
+
+
+def _adjusted(spark: SparkSession, sf_dir: str) -> DataFrame:
+    load = normalized_load(spark, sf_dir)
+    store = _change_store(spark, sf_dir, "adjust")
+    # The published order_product of the load stays as the pre-update snapshot.
+    return store.write_once("order_product_adjusted", lambda: changes.adjusted_lines(
+        load.model, "Oceania", "High", changes.SHIPPING_UPLIFT, INCREMENT_AS_OF))
+
+
+def adjust_shipping_cost(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every line with its shipping cost before and after the 10% uplift of the slice."""
+    return _adjusted(spark, sf_dir).select(
+        "order_code", "product_code", "in_slice", "shipping_cost_before", "shipping_cost", "tbl_last_dt")
+
+
+def count_affected_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines of High-priority orders shipped to region Oceania, before any change."""
+    return changes.count_affected_lines(normalized_load(spark, sf_dir).model, "Oceania", "High")
+
+
+def preview_adjustment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first twenty slice lines with their shipping cost before and after."""
+    model = normalized_load(spark, sf_dir).model
+    return changes.preview_adjustment(model, _adjusted(spark, sf_dir), "Oceania", "High", 20)
+
+
+# --- extracts ------------------------------------------------------------------------------
+
+def extract_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Customers with their segment names, stamped with the batch time."""
+    return extracts.extract_customers(normalized_load(spark, sf_dir).model, DEFAULT_AS_OF)
+
+
+def extract_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Products with sub-category and category names, double quotes removed from names."""
+    return extracts.extract_products(normalized_load(spark, sf_dir).model, DEFAULT_AS_OF)
+
+
+def extract_addresses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every ship location, its geo_id as address_id."""
+    return extracts.extract_addresses(normalized_load(spark, sf_dir).model, DEFAULT_AS_OF)
+
+
+def extract_order_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One fact-extract row per order line, with natural keys and the return flag."""
+    return extracts.extract_order_lines(normalized_load(spark, sf_dir).model, DEFAULT_AS_OF)
+
+
+def extract_increment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fact-extract rows of the adjusted slice, stamped with the increment's batch time."""
+    model = normalized_load(spark, sf_dir).model
+    return extracts.extract_increment(model, _adjusted(spark, sf_dir), "Oceania", "High", INCREMENT_AS_OF)
+
+
+def _export_root(spark: SparkSession, sf_dir: str, label: str) -> str:
+    return _run_root(spark, ("export", label, sf_dir), label)
+
+
+def export_extracts_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the four extracts as headerless CSV folders, check each read-back, return the fact's."""
+    model = normalized_load(spark, sf_dir).model
+    root = _export_root(spark, sf_dir, "extracts")
+    frames = {
+        "customers": extracts.extract_customers(model, DEFAULT_AS_OF),
+        "products": extracts.extract_products(model, DEFAULT_AS_OF),
+        "addresses": extracts.extract_addresses(model, DEFAULT_AS_OF),
+        "order_lines": extracts.extract_order_lines(model, DEFAULT_AS_OF),
+    }
+    fs = TableStore(spark, root).fs
+    for name, df in frames.items():
+        path = f"{root}/{name}"
+        if not fs.exists(f"{path}/_SUCCESS"):
+            csv.write_headerless_csv(df, path)
+        csv.check_round_trip(csv.text_fields(df), csv.read_headerless_csv(spark, path, df.columns), name)
+    return csv.read_headerless_csv(spark, f"{root}/order_lines", FACT_EXTRACT_FIELDS)
+
+
+def export_increment_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the changed fact slice as headerless CSV in the fact extract layout and read it back."""
+    rows = extract_increment(spark, sf_dir)
+    path = f"{_export_root(spark, sf_dir, 'increment')}/fact_increment"
+    if not TableStore(spark, path).fs.exists(f"{path}/_SUCCESS"):
+        csv.write_headerless_csv(rows, path)
+    back = csv.read_headerless_csv(spark, path, FACT_EXTRACT_FIELDS)
+    csv.check_round_trip(csv.text_fields(rows), back, "fact increment")
+    return back

@@ -286,3 +286,71 @@ ENTITY_RECORD_COUNTS = with_model(
     "UNION ALL SELECT 'Subcategories', count(*) FROM subcategory UNION ALL "
     "SELECT 'Segments', count(*) FROM segment UNION ALL SELECT 'Geo Locations', count(*) FROM geo "
     "UNION ALL SELECT 'Ship Modes', count(*) FROM ship_mode")
+
+_DELETES = ("dk AS (SELECT order_id AS order_code, product_id AS product_code, "
+            "min(CAST(requested_at AS TIMESTAMP)) AS requested_at FROM line_deletes GROUP BY 1, 2)")
+
+LINES_AFTER_DELETES = with_model(
+    "SELECT * FROM order_product l WHERE NOT EXISTS (SELECT 1 FROM line_deletes d "
+    "WHERE d.order_id = l.order_code AND d.product_id = l.product_code)")
+
+DELETED_LINE_HISTORY = f"WITH {MODEL_CTES}, {_DELETES} " + (
+    "SELECT l.order_id, l.product_id, l.order_code, l.product_code, l.quantity, l.discount, l.sales, "
+    "l.profit, l.shipping_cost, d.requested_at AS tbl_last_dt FROM order_product l "
+    "JOIN dk d ON d.order_code = l.order_code AND d.product_code = l.product_code")
+
+_SLICE = ("slice AS (SELECT o.order_id, o.order_code, o.order_priority, g.region FROM orders o "
+          "JOIN geo g ON g.geo_id = o.geo_id WHERE o.order_priority = 'High' AND g.region = 'Oceania')")
+
+SHIPPING_COST_ADJUSTMENT = f"WITH {MODEL_CTES}, {_SLICE} " + (
+    "SELECT l.order_code, l.product_code, s.order_id IS NOT NULL AS in_slice, "
+    "l.shipping_cost AS shipping_cost_before, CASE WHEN s.order_id IS NOT NULL "
+    "THEN CAST(round(l.shipping_cost * 1.10, 2) AS DECIMAL(12,2)) ELSE l.shipping_cost END AS shipping_cost, "
+    "CASE WHEN s.order_id IS NOT NULL THEN TIMESTAMP '2024-01-02 00:00:00' ELSE l.tbl_last_dt END "
+    "AS tbl_last_dt FROM order_product l LEFT JOIN slice s ON s.order_id = l.order_id")
+
+AFFECTED_LINE_COUNT = f"WITH {MODEL_CTES}, {_SLICE} " + (
+    "SELECT count(*) AS rows_before FROM order_product l JOIN slice s ON s.order_id = l.order_id")
+
+ADJUSTMENT_PREVIEW = f"WITH {MODEL_CTES}, {_SLICE} " + (
+    "SELECT s.order_id, s.order_code, s.order_priority, s.region, l.product_id, "
+    "l.shipping_cost AS shipping_cost_before, "
+    "CAST(round(l.shipping_cost * 1.10, 2) AS DECIMAL(12,2)) AS shipping_cost_after "
+    "FROM order_product l JOIN slice s ON s.order_id = l.order_id ORDER BY 1, 5 LIMIT 20")
+
+CUSTOMER_EXTRACT = with_model(
+    "SELECT c.customer_id, c.customer_code, c.customer_name, s.segment_name, c.tbl_last_dt "
+    "FROM customer c JOIN segment s ON s.segment_id = c.segment_id")
+
+PRODUCT_EXTRACT = with_model(
+    f"SELECT p.product_id, p.product_code, replace(p.product_name, '\"', '') AS product_name, "
+    f"s.subcategory_name, c.category_name, p.tbl_last_dt FROM {_PRODUCT_NAMES}")
+
+ADDRESS_EXTRACT = with_model(
+    "SELECT geo_id AS address_id, region, country, state, city, postal_code, market, tbl_last_dt FROM geo")
+
+_EXTRACT_SELECT = (
+    "SELECT o.order_code, strftime(o.order_date, '%Y-%m-%d') AS order_date, "
+    "strftime(o.ship_date, '%Y-%m-%d') AS ship_date, cu.customer_code, p.product_code, g.region, g.country, "
+    "g.state, g.city, g.postal_code, g.market, o.order_priority, m.ship_mode_name AS ship_mode, l.quantity, "
+    "l.discount, l.sales, l.profit, {cost} AS shipping_cost, coalesce(r.returned_flag, 'N') AS returned_flag, "
+    "{stamp} AS src_tbl_last_dt FROM order_product l JOIN orders o ON o.order_id = l.order_id "
+    "JOIN customer cu ON cu.customer_id = o.customer_id JOIN product p ON p.product_id = l.product_id "
+    "JOIN geo g ON g.geo_id = o.geo_id JOIN ship_mode m ON m.ship_mode_id = o.ship_mode_id "
+    "LEFT JOIN returns r ON r.order_id = o.order_id")
+
+ORDER_LINE_EXTRACT = with_model(_EXTRACT_SELECT.format(
+    cost="l.shipping_cost", stamp="TIMESTAMP '2024-01-01 00:00:00'"))
+
+INCREMENT_EXTRACT = with_model(_EXTRACT_SELECT.format(
+    cost="CAST(round(l.shipping_cost * 1.10, 2) AS DECIMAL(12,2))",
+    stamp="TIMESTAMP '2024-01-02 00:00:00'") + " WHERE g.region = 'Oceania' AND o.order_priority = 'High'")
+
+_TEXT_COLUMNS = ("order_code, order_date, ship_date, customer_code, product_code, region, country, state, "
+                 "city, postal_code, market, order_priority, ship_mode, CAST(quantity AS VARCHAR) AS quantity, "
+                 "CAST(discount AS VARCHAR) AS discount, CAST(sales AS VARCHAR) AS sales, "
+                 "CAST(profit AS VARCHAR) AS profit, CAST(shipping_cost AS VARCHAR) AS shipping_cost, "
+                 "returned_flag, strftime(src_tbl_last_dt, '%Y-%m-%d %H:%M:%S') AS src_tbl_last_dt")
+
+ORDER_LINE_EXTRACT_TEXT = f"SELECT {_TEXT_COLUMNS} FROM ({ORDER_LINE_EXTRACT})"
+INCREMENT_EXTRACT_TEXT = f"SELECT {_TEXT_COLUMNS} FROM ({INCREMENT_EXTRACT})"
