@@ -10,12 +10,15 @@ that read it, the way reports read a warehouse that is already loaded.
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderyard import DEFAULT_AS_OF, INCREMENT_AS_OF
-from orderyard.plans import changes, extracts, reports
+from orderyard.operators.lookup import bounded, spread
+from orderyard.plans import changes, extracts, reports, staging, warehouse
+from orderyard.sources.periods import PeriodTable
 from orderyard.schemas import FACT_EXTRACT_FIELDS
 from orderyard.sources import csv
 from orderyard.plans.normalize import PUBLIC_COLUMNS, public
@@ -222,3 +225,240 @@ def export_increment_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     back = csv.read_headerless_csv(spark, path, FACT_EXTRACT_FIELDS)
     csv.check_round_trip(csv.text_fields(rows), back, "fact increment")
     return back
+
+
+# --- star warehouse from extracts ----------------------------------------------------------
+
+@dataclass
+class WarehouseLoad:
+    store: TableStore
+    staged: dict          # scan and staging tables (with accepted and reject_reason)
+    star: warehouse.Star
+
+
+def _scan_inputs(spark: SparkSession, sf_dir: str) -> dict:
+    return {
+        "customer": read_table(spark, sf_dir, "customer_extract"),
+        "product": read_table(spark, sf_dir, "product_extract"),
+        "address": read_table(spark, sf_dir, "address_extract"),
+        "fact": read_table(spark, sf_dir, "fact_extract"),
+    }
+
+
+def load_star(spark: SparkSession, store: TableStore, raw: dict, as_of: str,
+              on_write=None) -> WarehouseLoad:
+    """Stage the extracts, build the calendar, merge the dimensions and the fact into
+    empty targets, check foreign keys and publish the fact by order period. Every
+    table is published whole, and a rerun on the same root reuses what was published."""
+    staged = {
+        "customer": store.write_once("stg_customer", lambda: staging.scan_customer_extract(raw["customer"])),
+        "product": store.write_once("stg_product", lambda: staging.scan_product_extract(raw["product"])),
+        "address": store.write_once("stg_address", lambda: staging.scan_address_extract(raw["address"])),
+        "fact": store.write_once("fact_staging", lambda: staging.stage_facts(spread(raw["fact"]))),
+    }
+    dims = {}
+    for key, name, cols, required in (
+            ("customer", "dim_customer", warehouse.DIM_CUSTOMER, ["customer_code", "customer_name", "segment_name"]),
+            ("product", "dim_product", warehouse.DIM_PRODUCT,
+             ["product_code", "product_name", "subcategory_name", "category_name"]),
+            ("address", "dim_ship_address", warehouse.DIM_ADDRESS, warehouse.ADDRESS_MATCH)):
+        source, rejected = warehouse.dimension_source(staged[key], cols, required, as_of)
+        store.write_once(f"{name}_rejects", lambda r=rejected: r)
+        dims[name] = store.write_once(name, lambda s=source, c=cols, n=name: warehouse.merge_dimension(
+            None, s, c[0], c, n))
+    calendar = store.write_once("dim_date", lambda: warehouse.build_dim_date(spark, as_of))
+    resolved = store.write_once("fact_resolved", lambda: warehouse.resolve_fact_keys(
+        staged["fact"].filter(F.col("accepted")), dims["dim_customer"], dims["dim_product"],
+        dims["dim_ship_address"]))
+    store.write_once("fact_unresolved", lambda: resolved.filter(~F.col("resolved")))
+    source, rejected = warehouse.fact_source(resolved, as_of)
+    store.write_once("fact_rejects", lambda: rejected)
+    table = PeriodTable(spark, f"{store.root}/fact_order_line", on_write=on_write)
+    if table.manifest() is None:
+        warehouse.publish_fact(table, warehouse.merge_fact(None, source), calendar, None)
+    star = warehouse.Star(dims["dim_customer"], dims["dim_product"], dims["dim_ship_address"], calendar, table)
+    return WarehouseLoad(store, staged, star)
+
+
+def star_from_extracts(spark: SparkSession, sf_dir: str, as_of: str = DEFAULT_AS_OF) -> WarehouseLoad:
+    root = _run_root(spark, ("star", sf_dir, as_of), "star")
+    return load_star(spark, TableStore(spark, root), _scan_inputs(spark, sf_dir), as_of)
+
+
+def _scan_job(key: str):
+    def job(spark: SparkSession, sf_dir: str) -> DataFrame:
+        return star_from_extracts(spark, sf_dir).staged[key]
+    return job
+
+
+scan_customer_extract = _scan_job("customer")
+scan_customer_extract.__doc__ = "The customer extract typed, each row accepted or set aside with a reason."
+scan_product_extract = _scan_job("product")
+scan_product_extract.__doc__ = "The product extract typed, each row accepted or set aside with a reason."
+scan_address_extract = _scan_job("address")
+scan_address_extract.__doc__ = "The address extract typed, each row accepted or set aside with a reason."
+
+
+def load_fact_staging(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The full fact extract typed into fact staging, bad records marked with a reason."""
+    return star_from_extracts(spark, sf_dir).staged["fact"].select(*staging.FACT_STAGING_COLUMNS,
+                                                                   "accepted", "reject_reason")
+
+
+def merge_dim_customer(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """dim_customer after a type 1 merge of the staged customers into an empty table."""
+    return star_from_extracts(spark, sf_dir).star.dim_customer.select(*warehouse.DIM_CUSTOMER)
+
+
+def merge_dim_product(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """dim_product after a type 1 merge of the staged products into an empty table."""
+    return star_from_extracts(spark, sf_dir).star.dim_product.select(*warehouse.DIM_PRODUCT)
+
+
+def merge_dim_ship_address(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """dim_ship_address after a type 1 merge of the staged addresses into an empty table."""
+    return star_from_extracts(spark, sf_dir).star.dim_ship_address.select(*warehouse.DIM_ADDRESS)
+
+
+def resolve_fact_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Dimension ids and date keys of every accepted staged fact row, with `resolved`."""
+    load = star_from_extracts(spark, sf_dir)
+    return load.store.read("fact_resolved").select(
+        "order_code", "product_code", "customer_id", "product_id", "address_id", "order_date_id",
+        "ship_date_id", "resolved")
+
+
+def merge_fact_order_line(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The order-line fact after merging the resolved staged rows into an empty fact."""
+    return star_from_extracts(spark, sf_dir).star.fact_rows()
+
+
+def build_warehouse_from_extracts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Full warehouse load from the extract files; returns the published fact."""
+    return star_from_extracts(spark, sf_dir).star.fact_rows()
+
+
+def write_fact_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each fact row with the order period whose folder holds it."""
+    table = star_from_extracts(spark, sf_dir).star.fact
+    return table.read().select("order_code", "product_id", "order_date_id", "order_period")
+
+
+def reconcile_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Accepted staged rows against published warehouse rows, per dimension and the fact."""
+    load = star_from_extracts(spark, sf_dir)
+    s, star = load.staged, load.star
+    pairs = [("dim_customer", s["customer"].filter("accepted"), star.dim_customer),
+             ("dim_product", s["product"].filter("accepted"), star.dim_product),
+             ("dim_ship_address", s["address"].filter("accepted"), star.dim_ship_address),
+             ("dim_date", star.dim_date, star.dim_date),
+             ("fact_order_line", s["fact"].filter("accepted"), star.fact.read())]
+    out = None
+    for name, staged_rows, published in pairs:
+        part = spark.createDataFrame([(name, staged_rows.count(), published.count())],
+                                     "table_name string, staging_count long, dw_count long")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+# --- incremental refresh of the star -------------------------------------------------------
+
+@dataclass
+class IncrementLoad:
+    store: TableStore
+    staged: DataFrame
+    fact: PeriodTable
+
+
+def refresh_star(spark: SparkSession, base: WarehouseLoad, increment: DataFrame, root: str,
+                 as_of: str, on_write=None) -> IncrementLoad:
+    """Restage the increment (replacing fact staging), resolve it against the star's
+    dimensions and merge it into the fact, rewriting only the periods it touches.
+    Every step publishes whole; a rerun on the same root resumes or redoes the
+    unfinished step and ends with the same fact."""
+    store = TableStore(spark, root, on_write)
+    staged = store.write_once("fact_staging", lambda: staging.stage_facts(spread(increment)))
+    star = base.star
+    resolved = store.write_once("fact_resolved", lambda: warehouse.resolve_fact_keys(
+        staged.filter(F.col("accepted")), star.dim_customer, star.dim_product, star.dim_ship_address))
+    store.write_once("fact_unresolved", lambda: resolved.filter(~F.col("resolved")))
+    source, rejected = warehouse.fact_source(resolved, as_of)
+    store.write_once("fact_rejects", lambda: rejected)
+    table = PeriodTable(spark, f"{root}/fact_order_line", on_write=on_write, base=star.fact)
+    if not store.has("refresh_published"):
+        warehouse.refresh_periods(table, source, star.dim_date)
+        store.write("refresh_published", spark.createDataFrame([(as_of,)], "batch string"))
+    return IncrementLoad(store, staged, table)
+
+
+def star_after_increment(spark: SparkSession, sf_dir: str) -> IncrementLoad:
+    base = star_from_extracts(spark, sf_dir)
+    root = _run_root(spark, ("increment", sf_dir), "increment")
+    return refresh_star(spark, base, read_table(spark, sf_dir, "fact_increment"), root, INCREMENT_AS_OF)
+
+
+def load_fact_increment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fact increment typed into fact staging, which then holds only the increment."""
+    return star_after_increment(spark, sf_dir).staged.select(*staging.FACT_STAGING_COLUMNS,
+                                                             "accepted", "reject_reason")
+
+
+def refresh_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The whole fact after merging the restaged increment into the star."""
+    return star_after_increment(spark, sf_dir).fact.read().select(*warehouse.FACT_COLUMNS)
+
+
+class StopAfterWrite(RuntimeError):
+    """Raised by a write hook to stop a job after a chosen number of writes."""
+
+
+def stop_after(count: int):
+    seen = []
+
+    def hook(name: str) -> None:
+        seen.append(name)
+        if len(seen) == count:
+            raise StopAfterWrite(f"stopped after writing {name}")
+    return hook
+
+
+def rerun_increment_after_stop(spark: SparkSession, sf_dir: str, stop_at: int = 3) -> DataFrame:
+    """Stop an incremental refresh after its `stop_at`-th write, start it again on the
+    same inputs and folder, and return the resulting fact."""
+    base = star_from_extracts(spark, sf_dir)
+    root = new_run_root(spark, "rerun")
+    increment = read_table(spark, sf_dir, "fact_increment")
+    try:
+        refresh_star(spark, base, increment, root, INCREMENT_AS_OF, on_write=stop_after(stop_at))
+    except StopAfterWrite:
+        pass
+    return refresh_star(spark, base, increment, root, INCREMENT_AS_OF).fact.read().select(
+        *warehouse.FACT_COLUMNS)
+
+
+def check_staged_slice(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Staged increment rows of region Oceania, priority High and the city of the
+    increment's first order, with their count on every row."""
+    raw = read_table(spark, sf_dir, "fact_increment")
+    first = raw.agg(F.min_by("city", F.struct("order_code", "product_code")).alias("city")).first()["city"]
+    staged = star_after_increment(spark, sf_dir).staged.filter(F.col("accepted"))
+    rows = staged.filter((F.col("region") == "Oceania") & (F.col("order_priority") == "High")
+                         & F.col("city").eqNullSafe(F.lit(first)))
+    count = rows.count()
+    return rows.select("order_code", "product_code", "city", "shipping_cost",
+                       F.lit(count).cast("long").alias("slice_count"))
+
+
+def star_sales_by_category_year(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines, units, sales, profit and cost per product category and order year of the refreshed star."""
+    fact = star_after_increment(spark, sf_dir).fact.read()
+    products = star_from_extracts(spark, sf_dir).star.dim_product.select("product_id", "category_name")
+    return (fact.join(bounded(products), "product_id")
+            .withColumn("year", (F.col("order_date_id") / 10000).cast("int"))
+            .groupBy("category_name", "year").agg(
+                F.count(F.lit(1)).alias("line_count"),
+                F.sum("quantity").cast("long").alias("quantity"),
+                F.sum("sales").cast("decimal(22,2)").alias("sales"),
+                F.sum("profit").cast("decimal(22,2)").alias("profit"),
+                F.sum("shipping_cost").cast("decimal(22,2)").alias("shipping_cost"))
+            .orderBy("category_name", "year"))

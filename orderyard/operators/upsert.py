@@ -34,7 +34,8 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
 def upsert_by_key(cur: DataFrame | None, src: DataFrame, keys: list[str], as_of: str, *,
                   id_col: str | None = None, update_cols: list[str] = (),
                   insert_cols: list[str] = (), order_col: str | None = None,
-                  null_safe: bool = False) -> DataFrame:
+                  null_safe: bool = False, restamp: bool = True,
+                  start_id: int | None = None) -> DataFrame:
     """Next state of a keyed table after applying `src` (one row per key).
 
     New keys are inserted, with dense ids after the current maximum in ascending
@@ -48,13 +49,16 @@ def upsert_by_key(cur: DataFrame | None, src: DataFrame, keys: list[str], as_of:
     ids = [id_col] if id_col else []
     src = src.select(*carried)
     stamped = stamp(as_of)
+    tail = ["tbl_last_dt"] if restamp else []
 
     def with_ids(rows: DataFrame, start) -> DataFrame:
         rows = assign_dense_ids(rows, keys, id_col, start) if id_col else rows
-        return rows.withColumn("tbl_last_dt", stamped).select(*ids, *carried, "tbl_last_dt")
+        if restamp:
+            rows = rows.withColumn("tbl_last_dt", stamped)
+        return rows.select(*ids, *carried, *tail)
 
     if cur is None:
-        return with_ids(src, 0)
+        return with_ids(src, start_id or 0)
 
     s = _prefixed(src, "_s_").withColumn("_s_present", F.lit(True))
     cond = _key_condition(cur, s, keys, ["_s_" + k for k in keys], null_safe)
@@ -67,11 +71,11 @@ def upsert_by_key(cur: DataFrame | None, src: DataFrame, keys: list[str], as_of:
     existing = joined.select(
         *[F.col(c) for c in ids + keys + insert_cols],
         *[F.when(take_src, F.col("_s_" + u)).otherwise(F.col(u)).alias(u) for u in chosen],
-        F.when(matched, stamped).otherwise(F.col("tbl_last_dt")).alias("tbl_last_dt"),
+        *([F.when(matched, stamped).otherwise(F.col("tbl_last_dt")).alias("tbl_last_dt")] if restamp else []),
     )
     new_rows = src.join(cur, _key_condition(src, cur, keys, keys, null_safe), "left_anti")
-    start = max_id(cur, id_col) if id_col else 0
-    return existing.select(*ids, *carried, "tbl_last_dt").unionByName(with_ids(new_rows, start))
+    start = start_id if start_id is not None else (max_id(cur, id_col) if id_col else 0)
+    return existing.select(*ids, *carried, *tail).unionByName(with_ids(new_rows, start))
 
 
 def check_unique(src: DataFrame, keys: list[str], what: str) -> None:

@@ -91,3 +91,13 @@ ORDER_LINE_COLUMNS = ["order_id", "product_id", "order_code", "product_code",
 MEASURES = ["quantity", "discount", "sales", "profit", "shipping_cost"]
 
 GEO_PARTS = ["city", "state", "country", "region", "market", "postal_code"]
+
+FACT_SCHEMA_DDL = (
+    "fact_id bigint, order_code string, order_priority string, ship_mode string, "
+    "order_date_id int, ship_date_id int, customer_id bigint, product_id bigint, address_id bigint, "
+    "quantity int, discount decimal(5,2), sales decimal(12,2), profit decimal(12,2), "
+    "shipping_cost decimal(12,2), returned_flag string, tbl_last_dt timestamp_ntz")
+
+# Order periods of the fact: (name, exclusive upper bound of order_date_id); the last catches the rest.
+FACT_PERIODS = [("p_2012", 20130000), ("p_2013", 20140000), ("p_2014", 20150000), ("p_2015", 20160000)]
+FACT_LAST_PERIOD = "p_max"

@@ -35,6 +35,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, root: str):
         jvm = spark.sparkContext._jvm
+        self._jvm = jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -58,17 +59,10 @@ class FileSystem:
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._Path(path))
-        chunks = []
-        buf = bytearray(65536)
         try:
-            while True:
-                n = stream.read(buf)
-                if n <= 0:
-                    break
-                chunks.append(bytes(buf[:n]))
+            return str(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
         finally:
             stream.close()
-        return b"".join(chunks).decode("utf-8")
 
 
 class TableStore:
