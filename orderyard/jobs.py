@@ -64,23 +64,23 @@ def build_normalized_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return load_counts(normalized_load(spark, sf_dir))
 
 
-def _model_table(name: str):
+def _model_table(name: str, job_name: str):
     def job(spark: SparkSession, sf_dir: str) -> DataFrame:
         return public(normalized_load(spark, sf_dir).model, name)
-    job.__name__ = f"load_{name}"
+    job.__name__ = job.__qualname__ = job_name
     job.__doc__ = f"The normalized {name} table of a full load."
     return job
 
 
-load_segments = _model_table("segment")
-load_geos = _model_table("geo")
-load_ship_modes = _model_table("ship_mode")
-load_categories = _model_table("category")
-load_subcategories = _model_table("subcategory")
-load_products = _model_table("product")
-load_customers = _model_table("customer")
-load_orders = _model_table("order")
-load_order_lines = _model_table("order_product")
+load_segments = _model_table("segment", "load_segments")
+load_geos = _model_table("geo", "load_geos")
+load_ship_modes = _model_table("ship_mode", "load_ship_modes")
+load_categories = _model_table("category", "load_categories")
+load_subcategories = _model_table("subcategory", "load_subcategories")
+load_products = _model_table("product", "load_products")
+load_customers = _model_table("customer", "load_customers")
+load_orders = _model_table("order", "load_orders")
+load_order_lines = _model_table("order_product", "load_order_lines")
 
 
 def flag_returns(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def flag_returns(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _report(fn):
     def job(spark: SparkSession, sf_dir: str) -> DataFrame:
         return fn(normalized_load(spark, sf_dir).model)
-    job.__name__ = fn.__name__
+    job.__name__ = job.__qualname__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
 
@@ -288,15 +288,14 @@ def star_from_extracts(spark: SparkSession, sf_dir: str, as_of: str = DEFAULT_AS
 def _scan_job(key: str):
     def job(spark: SparkSession, sf_dir: str) -> DataFrame:
         return star_from_extracts(spark, sf_dir).staged[key]
+    job.__name__ = job.__qualname__ = f"scan_{key}_extract"
+    job.__doc__ = f"The {key} extract typed, each row accepted or set aside with a reason."
     return job
 
 
 scan_customer_extract = _scan_job("customer")
-scan_customer_extract.__doc__ = "The customer extract typed, each row accepted or set aside with a reason."
 scan_product_extract = _scan_job("product")
-scan_product_extract.__doc__ = "The product extract typed, each row accepted or set aside with a reason."
 scan_address_extract = _scan_job("address")
-scan_address_extract.__doc__ = "The address extract typed, each row accepted or set aside with a reason."
 
 
 def load_fact_staging(spark: SparkSession, sf_dir: str) -> DataFrame:
