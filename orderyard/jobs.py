@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from orderyard import DEFAULT_AS_OF, INCREMENT_AS_OF
 from orderyard.operators.lookup import bounded, spread
-from orderyard.plans import changes, extracts, reports, staging, warehouse
+from orderyard.plans import changes, extracts, quality, reports, staging, warehouse
 from orderyard.sources.periods import PeriodTable
-from orderyard.schemas import FACT_EXTRACT_FIELDS
+from orderyard.schemas import (
+    ADDRESS_EXTRACT_FIELDS, CUSTOMER_EXTRACT_FIELDS, FACT_EXTRACT_FIELDS, PRODUCT_EXTRACT_FIELDS)
 from orderyard.sources import csv
 from orderyard.plans.normalize import PUBLIC_COLUMNS, public
 from orderyard.plans.pipeline import NormalizedLoad, load_counts, load_normalized
@@ -197,23 +198,31 @@ def _export_root(spark: SparkSession, sf_dir: str, label: str) -> str:
     return _run_root(spark, ("export", label, sf_dir), label)
 
 
-def export_extracts_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the four extracts as headerless CSV folders, check each read-back, return the fact's."""
-    model = normalized_load(spark, sf_dir).model
-    root = _export_root(spark, sf_dir, "extracts")
+def write_extract_files(spark: SparkSession, model, root: str, as_of: str = DEFAULT_AS_OF) -> dict:
+    """Write the four extracts as headerless CSV folders under `root` (skipping folders
+    already complete), check each read-back against its source, and return the paths."""
     frames = {
-        "customers": extracts.extract_customers(model, DEFAULT_AS_OF),
-        "products": extracts.extract_products(model, DEFAULT_AS_OF),
-        "addresses": extracts.extract_addresses(model, DEFAULT_AS_OF),
-        "order_lines": extracts.extract_order_lines(model, DEFAULT_AS_OF),
+        "customers": extracts.extract_customers(model, as_of),
+        "products": extracts.extract_products(model, as_of),
+        "addresses": extracts.extract_addresses(model, as_of),
+        "order_lines": extracts.extract_order_lines(model, as_of),
     }
     fs = TableStore(spark, root).fs
+    paths = {}
     for name, df in frames.items():
         path = f"{root}/{name}"
         if not fs.exists(f"{path}/_SUCCESS"):
             csv.write_headerless_csv(df, path)
         csv.check_round_trip(csv.text_fields(df), csv.read_headerless_csv(spark, path, df.columns), name)
-    return csv.read_headerless_csv(spark, f"{root}/order_lines", FACT_EXTRACT_FIELDS)
+        paths[name] = path
+    return paths
+
+
+def export_extracts_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the four extracts as headerless CSV folders, check each read-back, return the fact's."""
+    model = normalized_load(spark, sf_dir).model
+    paths = write_extract_files(spark, model, _export_root(spark, sf_dir, "extracts"))
+    return csv.read_headerless_csv(spark, paths["order_lines"], FACT_EXTRACT_FIELDS)
 
 
 def export_increment_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -461,3 +470,179 @@ def star_sales_by_category_year(spark: SparkSession, sf_dir: str) -> DataFrame:
                 F.sum("profit").cast("decimal(22,2)").alias("profit"),
                 F.sum("shipping_cost").cast("decimal(22,2)").alias("shipping_cost"))
             .orderBy("category_name", "year"))
+
+
+# --- star warehouse from the flat feeds ----------------------------------------------------
+
+def star_from_feeds(spark: SparkSession, sf_dir: str, as_of: str = DEFAULT_AS_OF) -> WarehouseLoad:
+    """Full load from the feeds to the star: normalize, write the four extract files,
+    stage them, merge the dimensions and the fact, check keys, publish."""
+    load = normalized_load(spark, sf_dir, as_of)
+    root = _run_root(spark, ("feed-star", sf_dir, as_of), "feed-star")
+    paths = write_extract_files(spark, load.model, f"{root}/extracts", as_of)
+    raw = {
+        "customer": csv.read_headerless_csv(spark, paths["customers"], CUSTOMER_EXTRACT_FIELDS),
+        "product": csv.read_headerless_csv(spark, paths["products"], PRODUCT_EXTRACT_FIELDS),
+        "address": csv.read_headerless_csv(spark, paths["addresses"], ADDRESS_EXTRACT_FIELDS),
+        "fact": csv.read_headerless_csv(spark, paths["order_lines"], FACT_EXTRACT_FIELDS),
+    }
+    return load_star(spark, TableStore(spark, f"{root}/star"), raw, as_of)
+
+
+def build_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The order-line fact of the star loaded from the flat order and return feeds."""
+    return star_from_feeds(spark, sf_dir).star.fact_rows()
+
+
+def reconcile_model_to_star(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Line count and measure totals of the normalized lines against the star's fact."""
+    lines = normalized_load(spark, sf_dir).model.order_product
+    fact = star_from_feeds(spark, sf_dir).star.fact.read()
+
+    def totals(df: DataFrame, label: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).cast("decimal(22,2)").alias("lines"),
+                      *[F.sum(m).cast("decimal(22,2)").alias(m)
+                        for m in ("quantity", "sales", "profit", "shipping_cost")]).select(
+            F.lit(label).alias("side"), "*")
+    a, b = totals(lines, "model").first(), totals(fact, "star").first()
+    rows = [(m, a[m], b[m], a[m] - b[m]) for m in ("lines", "quantity", "sales", "profit", "shipping_cost")]
+    return spark.createDataFrame(rows, "measure string, model_total decimal(22,2), "
+                                       "star_total decimal(22,2), difference decimal(22,2)")
+
+
+def _model_relationships(model) -> list:
+    return [
+        ("customer.segment_id", model.customer, "segment_id", model.segment, "segment_id"),
+        ("subcategory.category_id", model.subcategory, "category_id", model.category, "category_id"),
+        ("product.subcategory_id", model.product, "subcategory_id", model.subcategory, "subcategory_id"),
+        ("order.customer_id", model.order, "customer_id", model.customer, "customer_id"),
+        ("order.ship_mode_id", model.order, "ship_mode_id", model.ship_mode, "ship_mode_id"),
+        ("order.geo_id", model.order, "geo_id", model.geo, "geo_id"),
+        ("order_product.order_id", model.order_product, "order_id", model.order, "order_id"),
+        ("order_product.product_id", model.order_product, "product_id", model.product, "product_id"),
+        ("return.order_id", model.returns, "order_id", model.order, "order_id"),
+    ]
+
+
+def _star_relationships(star: warehouse.Star) -> list:
+    fact = star.fact.read()
+    return [
+        ("fact_order_line.order_date_id", fact, "order_date_id", star.dim_date, "date_id"),
+        ("fact_order_line.ship_date_id", fact, "ship_date_id", star.dim_date, "date_id"),
+        ("fact_order_line.customer_id", fact, "customer_id", star.dim_customer, "customer_id"),
+        ("fact_order_line.product_id", fact, "product_id", star.dim_product, "product_id"),
+        ("fact_order_line.address_id", fact, "address_id", star.dim_ship_address, "address_id"),
+    ]
+
+
+def audit_foreign_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Orphan references of the normalized model and of the star built from the feeds."""
+    model = normalized_load(spark, sf_dir).model
+    star = star_from_feeds(spark, sf_dir).star
+    return quality.audit_foreign_keys(_model_relationships(model) + _star_relationships(star))
+
+
+# --- data-quality reports over the inputs --------------------------------------------------
+
+INPUT_TABLES = ["order_feed", "return_feed", "customer_extract", "product_extract", "address_extract",
+                "fact_extract", "fact_increment", "line_deletes"]
+STAMP_COLUMNS = {"customer_extract": "tbl_last_dt", "product_extract": "tbl_last_dt",
+                 "address_extract": "tbl_last_dt", "fact_extract": "src_tbl_last_dt",
+                 "fact_increment": "src_tbl_last_dt"}
+
+
+def _inputs(spark: SparkSession, sf_dir: str, names=INPUT_TABLES) -> dict:
+    return {n: read_table(spark, sf_dir, n) for n in names}
+
+
+def table_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows of each input table, repeats and bad rows included."""
+    return quality.table_row_counts(_inputs(spark, sf_dir))
+
+
+def audit_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Width and not-null violations in each raw order-feed column."""
+    return quality.audit_columns(read_order_feed(spark, sf_dir))
+
+
+def audit_unique_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Order-line keys that occur in more than one order-feed row."""
+    return quality.audit_unique_keys(read_order_feed(spark, sf_dir))
+
+
+def profile_tables(spark: SparkSession, sf_dir: str, pattern: str = r"%\_extract") -> DataFrame:
+    """Row count and latest valid stamp of every input table whose name matches a LIKE pattern."""
+    names = quality.like_matches(spark, INPUT_TABLES, pattern)
+    return quality.profile_tables(_inputs(spark, sf_dir, names), STAMP_COLUMNS)
+
+
+def profile_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Position, type, NULL count and longest text of every column of the input tables."""
+    return quality.profile_columns(spark, _inputs(spark, sf_dir))
+
+
+def quarantine_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Accepted and rejected rows of every staged input; the two add up to the input."""
+    load = normalized_load(spark, sf_dir)
+    star = star_from_extracts(spark, sf_dir)
+    inc = star_after_increment(spark, sf_dir)
+    return quality.quarantine_counts({
+        "order_feed": (read_order_feed(spark, sf_dir), load.typed),
+        "customer_extract": (read_table(spark, sf_dir, "customer_extract"), star.staged["customer"]),
+        "product_extract": (read_table(spark, sf_dir, "product_extract"), star.staged["product"]),
+        "address_extract": (read_table(spark, sf_dir, "address_extract"), star.staged["address"]),
+        "fact_extract": (read_table(spark, sf_dir, "fact_extract"), star.staged["fact"]),
+        "fact_increment": (read_table(spark, sf_dir, "fact_increment"), inc.staged),
+    })
+
+
+def constraint_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Declared primary, unique and foreign keys of the normalized model and the star,
+    each with its columns, target and number of violations."""
+    model = normalized_load(spark, sf_dir).model
+    star = star_from_extracts(spark, sf_dir).star
+    fact = star.fact.read()
+    keys = [
+        ("model", "segment", "primary key", ["segment_id"], model.segment),
+        ("model", "segment", "unique", ["segment_name"], model.segment),
+        ("model", "customer", "primary key", ["customer_id"], model.customer),
+        ("model", "customer", "unique", ["customer_code"], model.customer),
+        ("model", "geo", "primary key", ["geo_id"], model.geo),
+        ("model", "ship_mode", "primary key", ["ship_mode_id"], model.ship_mode),
+        ("model", "ship_mode", "unique", ["ship_mode_name"], model.ship_mode),
+        ("model", "category", "primary key", ["category_id"], model.category),
+        ("model", "category", "unique", ["category_name"], model.category),
+        ("model", "subcategory", "primary key", ["subcategory_id"], model.subcategory),
+        ("model", "subcategory", "unique", ["subcategory_name"], model.subcategory),
+        ("model", "product", "primary key", ["product_id"], model.product),
+        ("model", "product", "unique", ["product_code"], model.product),
+        ("model", "order", "primary key", ["order_id"], model.order),
+        ("model", "order", "unique", ["order_code"], model.order),
+        ("model", "order_product", "primary key", ["order_id", "product_id"], model.order_product),
+        ("model", "return", "primary key", ["order_id"], model.returns),
+        ("star", "dim_customer", "primary key", ["customer_id"], star.dim_customer),
+        ("star", "dim_product", "primary key", ["product_id"], star.dim_product),
+        ("star", "dim_ship_address", "primary key", ["address_id"], star.dim_ship_address),
+        ("star", "dim_date", "primary key", ["date_id"], star.dim_date),
+        ("star", "fact_order_line", "primary key", ["fact_id"], fact),
+        ("star", "fact_order_line", "unique", ["order_code", "product_id"], fact),
+    ]
+    parts = [quality.repeated_key_count(df, cols).select(
+        F.lit(m).alias("model"), F.lit(t).alias("table_name"), F.lit(kind).alias("constraint_type"),
+        F.lit(", ".join(cols)).alias("column_names"), F.lit(None).cast("string").alias("referenced_table"),
+        F.lit(None).cast("string").alias("referenced_columns"), F.col("violations").cast("long"))
+        for m, t, kind, cols, df in keys]
+    for m, rels in (("model", _model_relationships(model)), ("star", _star_relationships(star))):
+        targets = {"model": {"segment_id": "segment", "category_id": "category", "subcategory_id": "subcategory",
+                             "customer_id": "customer", "ship_mode_id": "ship_mode", "geo_id": "geo",
+                             "order_id": "order", "product_id": "product"},
+                   "star": {"order_date_id": "dim_date", "ship_date_id": "dim_date",
+                            "customer_id": "dim_customer", "product_id": "dim_product",
+                            "address_id": "dim_ship_address"}}[m]
+        for name, child, fk, parent, pk in rels:
+            parts.append(quality.orphan_count(child, fk, parent, pk).select(
+                F.lit(m).alias("model"), F.lit(name.split(".")[0]).alias("table_name"),
+                F.lit("foreign key").alias("constraint_type"), F.lit(fk).alias("column_names"),
+                F.lit(targets[fk]).alias("referenced_table"), F.lit(pk).alias("referenced_columns"),
+                F.col("orphan_count").cast("long").alias("violations")))
+    return quality._union(parts)

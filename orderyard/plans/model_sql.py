@@ -318,16 +318,19 @@ ADJUSTMENT_PREVIEW = f"WITH {MODEL_CTES}, {_SLICE} " + (
     "CAST(round(l.shipping_cost * 1.10, 2) AS DECIMAL(12,2)) AS shipping_cost_after "
     "FROM order_product l JOIN slice s ON s.order_id = l.order_id ORDER BY 1, 5 LIMIT 20")
 
-CUSTOMER_EXTRACT = with_model(
+CUSTOMER_EXTRACT_BODY = (
     "SELECT c.customer_id, c.customer_code, c.customer_name, s.segment_name, c.tbl_last_dt "
     "FROM customer c JOIN segment s ON s.segment_id = c.segment_id")
+CUSTOMER_EXTRACT = with_model(CUSTOMER_EXTRACT_BODY)
 
-PRODUCT_EXTRACT = with_model(
+PRODUCT_EXTRACT_BODY = (
     f"SELECT p.product_id, p.product_code, replace(p.product_name, '\"', '') AS product_name, "
     f"s.subcategory_name, c.category_name, p.tbl_last_dt FROM {_PRODUCT_NAMES}")
+PRODUCT_EXTRACT = with_model(PRODUCT_EXTRACT_BODY)
 
-ADDRESS_EXTRACT = with_model(
+ADDRESS_EXTRACT_BODY = (
     "SELECT geo_id AS address_id, region, country, state, city, postal_code, market, tbl_last_dt FROM geo")
+ADDRESS_EXTRACT = with_model(ADDRESS_EXTRACT_BODY)
 
 _EXTRACT_SELECT = (
     "SELECT o.order_code, strftime(o.order_date, '%Y-%m-%d') AS order_date, "
@@ -339,8 +342,9 @@ _EXTRACT_SELECT = (
     "JOIN geo g ON g.geo_id = o.geo_id JOIN ship_mode m ON m.ship_mode_id = o.ship_mode_id "
     "LEFT JOIN returns r ON r.order_id = o.order_id")
 
-ORDER_LINE_EXTRACT = with_model(_EXTRACT_SELECT.format(
-    cost="l.shipping_cost", stamp="TIMESTAMP '2024-01-01 00:00:00'"))
+ORDER_LINE_EXTRACT_BODY = _EXTRACT_SELECT.format(
+    cost="l.shipping_cost", stamp="TIMESTAMP '2024-01-01 00:00:00'")
+ORDER_LINE_EXTRACT = with_model(ORDER_LINE_EXTRACT_BODY)
 
 INCREMENT_EXTRACT = with_model(_EXTRACT_SELECT.format(
     cost="CAST(round(l.shipping_cost * 1.10, 2) AS DECIMAL(12,2))",
@@ -354,3 +358,19 @@ _TEXT_COLUMNS = ("order_code, order_date, ship_date, customer_code, product_code
 
 ORDER_LINE_EXTRACT_TEXT = f"SELECT {_TEXT_COLUMNS} FROM ({ORDER_LINE_EXTRACT})"
 INCREMENT_EXTRACT_TEXT = f"SELECT {_TEXT_COLUMNS} FROM ({INCREMENT_EXTRACT})"
+
+_FEED_TEXT = ["order_id", "order_date", "ship_date", "ship_mode", "customer_id", "customer_name", "segment",
+              "postal_code", "city", "state", "country", "region", "market", "product_id", "category",
+              "sub_category", "product_name", "sales", "quantity", "discount", "profit", "shipping_cost",
+              "order_priority"]
+
+FEED_COLUMN_AUDIT = " UNION ALL ".join(
+    [f"SELECT '{c}' AS column_name, 'width' AS rule, count(*) FILTER (WHERE length({c}) > {feed_width(c)}) "
+     f"AS violations FROM order_feed" for c in _FEED_TEXT]
+    + [f"SELECT '{c}', 'not_null', count(*) FILTER (WHERE {_blank(c)}) FROM order_feed"
+       for c in ("order_id", "customer_id", "product_id")])
+
+REPEATED_LINE_KEYS = (
+    f"SELECT order_id, product_id, count(*) AS copies, count(DISTINCT row_id) AS distinct_row_ids "
+    f"FROM order_feed WHERE NOT {_blank('order_id')} AND NOT {_blank('product_id')} "
+    f"GROUP BY order_id, product_id HAVING count(*) > 1")

@@ -79,7 +79,7 @@ def _dim(scan: str, fields: list[str], required: list[str]) -> str:
     return f"SELECT {cols}, coalesce(tbl_last_dt, {_AS_OF}) AS tbl_last_dt FROM {scan} WHERE accepted AND {cond}"
 
 
-def _resolve(staged: str) -> str:
+def _resolve(staged: str, p: str = "") -> str:
     addr = " AND ".join(f"a.{c} = s.{c}" for c in ("region", "country", "state", "city", "market"))
     return (
         f"SELECT s.*, c.customer_id, p.product_id, a.address_id, "
@@ -87,12 +87,12 @@ def _resolve(staged: str) -> str:
         f"CAST(year(s.ship_date) * 10000 + month(s.ship_date) * 100 + day(s.ship_date) AS INTEGER) AS ship_date_id, "
         f"(c.customer_id IS NOT NULL AND p.product_id IS NOT NULL AND a.address_id IS NOT NULL "
         f"AND s.order_date IS NOT NULL) AS resolved FROM {staged} s "
-        f"LEFT JOIN (SELECT customer_code, min(customer_id) AS customer_id FROM dim_customer GROUP BY 1) c "
+        f"LEFT JOIN (SELECT customer_code, min(customer_id) AS customer_id FROM {p}dim_customer GROUP BY 1) c "
         f"ON c.customer_code = s.customer_code "
-        f"LEFT JOIN (SELECT product_code, min(product_id) AS product_id FROM dim_product GROUP BY 1) p "
+        f"LEFT JOIN (SELECT product_code, min(product_id) AS product_id FROM {p}dim_product GROUP BY 1) p "
         f"ON p.product_code = s.product_code "
         f"LEFT JOIN (SELECT region, country, state, city, market, postal_code, min(address_id) AS address_id "
-        f"FROM dim_ship_address GROUP BY ALL) a ON {addr} AND a.postal_code IS NOT DISTINCT FROM s.postal_code "
+        f"FROM {p}dim_ship_address GROUP BY ALL) a ON {addr} AND a.postal_code IS NOT DISTINCT FROM s.postal_code "
         f"WHERE s.accepted")
 
 
@@ -105,19 +105,30 @@ def _source(resolved: str, as_of: str) -> str:
             f"WHERE resolved AND coalesce(length(order_priority) <= 10, true)")
 
 
+def star_ctes(customer: str, product: str, address: str, fact: str, prefix: str = "") -> str:
+    """The staging, dimension and fact chain over four extract relations, CTE names prefixed."""
+    p = prefix
+    return ", ".join([
+        f"{p}stg_customer AS ({_scan(customer, CUSTOMER_EXTRACT_FIELDS, CUSTOMER_WIDTHS)})",
+        f"{p}stg_product AS ({_scan(product, PRODUCT_EXTRACT_FIELDS, PRODUCT_WIDTHS)})",
+        f"{p}stg_address AS ({_scan(address, ADDRESS_EXTRACT_FIELDS, ADDRESS_WIDTHS)})",
+        f"{p}fact_staging AS ({_stage_facts(fact)})",
+        f"{p}dim_customer AS ({_dim(p + 'stg_customer', CUSTOMER_EXTRACT_FIELDS, ['customer_code', 'customer_name', 'segment_name'])})",
+        f"{p}dim_product AS ({_dim(p + 'stg_product', PRODUCT_EXTRACT_FIELDS, ['product_code', 'product_name', 'subcategory_name', 'category_name'])})",
+        f"{p}dim_ship_address AS ({_dim(p + 'stg_address', ADDRESS_EXTRACT_FIELDS, ['region', 'country', 'state', 'city', 'market'])})",
+        f"{p}fact_resolved AS ({_resolve(p + 'fact_staging', p)})",
+        f"{p}fact_source AS ({_source(p + 'fact_resolved', _AS_OF)})",
+        f"{p}fact AS (SELECT CAST(row_number() OVER (ORDER BY order_code, product_id) AS BIGINT) AS fact_id, * "
+        f"FROM {p}fact_source)",
+    ])
+
+
+_DIM_DATE = ("dim_date AS (SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id FROM "
+             "(SELECT CAST(DATE '1971-01-01' + INTERVAL (i) DAY AS DATE) AS d FROM range(36600) t(i)))")
+
 STAR_CTES = ", ".join([
-    f"stg_customer AS ({_scan('customer_extract', CUSTOMER_EXTRACT_FIELDS, CUSTOMER_WIDTHS)})",
-    f"stg_product AS ({_scan('product_extract', PRODUCT_EXTRACT_FIELDS, PRODUCT_WIDTHS)})",
-    f"stg_address AS ({_scan('address_extract', ADDRESS_EXTRACT_FIELDS, ADDRESS_WIDTHS)})",
-    f"fact_staging AS ({_stage_facts('fact_extract')})",
-    f"dim_customer AS ({_dim('stg_customer', CUSTOMER_EXTRACT_FIELDS, ['customer_code', 'customer_name', 'segment_name'])})",
-    f"dim_product AS ({_dim('stg_product', PRODUCT_EXTRACT_FIELDS, ['product_code', 'product_name', 'subcategory_name', 'category_name'])})",
-    f"dim_ship_address AS ({_dim('stg_address', ADDRESS_EXTRACT_FIELDS, ['region', 'country', 'state', 'city', 'market'])})",
-    "dim_date AS (SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id FROM "
-    "(SELECT CAST(DATE '1971-01-01' + INTERVAL (i) DAY AS DATE) AS d FROM range(36600) t(i)))",
-    f"fact_resolved AS ({_resolve('fact_staging')})",
-    f"fact_source AS ({_source('fact_resolved', _AS_OF)})",
-    f"fact AS (SELECT CAST(row_number() OVER (ORDER BY order_code, product_id) AS BIGINT) AS fact_id, * FROM fact_source)",
+    star_ctes("customer_extract", "product_extract", "address_extract", "fact_extract"),
+    _DIM_DATE,
     f"inc_staging AS ({_stage_facts('fact_increment')})",
     f"inc_resolved AS ({_resolve('inc_staging')})",
     f"inc_source AS ({_source('inc_resolved', _INC_AS_OF)})",
@@ -171,3 +182,87 @@ STAR_SALES_BY_CATEGORY_YEAR = with_star(
     "CAST(sum(f.quantity) AS BIGINT) AS quantity, CAST(sum(f.sales) AS DECIMAL(22,2)) AS sales, "
     "CAST(sum(f.profit) AS DECIMAL(22,2)) AS profit, CAST(sum(f.shipping_cost) AS DECIMAL(22,2)) AS shipping_cost "
     "FROM refreshed f JOIN dim_product p ON p.product_id = f.product_id GROUP BY 1, 2 ORDER BY 1, 2")
+
+
+# --- the star loaded from the feeds, through the model's extracts ------------------------
+
+def _stamp_text(c: str) -> str:
+    return f"strftime({c}, '%Y-%m-%d %H:%M:%S') AS {c}"
+
+
+def _feed_star() -> str:
+    from orderyard.plans import model_sql as m
+    ext = [
+        "ext_customer AS (SELECT CAST(customer_id AS VARCHAR) AS customer_id, customer_code, customer_name, "
+        f"segment_name, {_stamp_text('tbl_last_dt')} FROM ({m.CUSTOMER_EXTRACT_BODY}))",
+        "ext_product AS (SELECT CAST(product_id AS VARCHAR) AS product_id, product_code, product_name, "
+        f"subcategory_name, category_name, {_stamp_text('tbl_last_dt')} FROM ({m.PRODUCT_EXTRACT_BODY}))",
+        "ext_address AS (SELECT CAST(address_id AS VARCHAR) AS address_id, region, country, state, city, "
+        f"postal_code, market, {_stamp_text('tbl_last_dt')} FROM ({m.ADDRESS_EXTRACT_BODY}))",
+        f"ext_lines AS (SELECT {m._TEXT_COLUMNS} FROM ({m.ORDER_LINE_EXTRACT_BODY}))",
+    ]
+    return ", ".join([m.MODEL_CTES] + ext + [star_ctes("ext_customer", "ext_product", "ext_address",
+                                                       "ext_lines", "w_"), _DIM_DATE])
+
+
+FEED_STAR_CTES = _feed_star()
+
+FEED_STAR_FACT = f"WITH {FEED_STAR_CTES} SELECT {_FACT_COLS} FROM w_fact"
+
+MODEL_TO_STAR_TOTALS = f"WITH {FEED_STAR_CTES} " + " UNION ALL ".join(
+    f"SELECT '{name}' AS measure, CAST((SELECT {expr} FROM order_product) AS DECIMAL(22,2)) AS model_total, "
+    f"CAST((SELECT {expr} FROM w_fact) AS DECIMAL(22,2)) AS star_total, "
+    f"CAST((SELECT {expr} FROM order_product) - (SELECT {expr} FROM w_fact) AS DECIMAL(22,2)) AS difference"
+    for name, expr in [("lines", "count(*)"), ("quantity", "sum(quantity)"), ("sales", "sum(sales)"),
+                       ("profit", "sum(profit)"), ("shipping_cost", "sum(shipping_cost)")])
+
+_RELATIONSHIPS = [
+    ("customer.segment_id", "customer", "segment_id", "segment", "segment_id"),
+    ("subcategory.category_id", "subcategory", "category_id", "category", "category_id"),
+    ("product.subcategory_id", "product", "subcategory_id", "subcategory", "subcategory_id"),
+    ("order.customer_id", "orders", "customer_id", "customer", "customer_id"),
+    ("order.ship_mode_id", "orders", "ship_mode_id", "ship_mode", "ship_mode_id"),
+    ("order.geo_id", "orders", "geo_id", "geo", "geo_id"),
+    ("order_product.order_id", "order_product", "order_id", "orders", "order_id"),
+    ("order_product.product_id", "order_product", "product_id", "product", "product_id"),
+    ("return.order_id", "returns", "order_id", "orders", "order_id"),
+    ("fact_order_line.order_date_id", "w_fact", "order_date_id", "dim_date", "date_id"),
+    ("fact_order_line.ship_date_id", "w_fact", "ship_date_id", "dim_date", "date_id"),
+    ("fact_order_line.customer_id", "w_fact", "customer_id", "w_dim_customer", "customer_id"),
+    ("fact_order_line.product_id", "w_fact", "product_id", "w_dim_product", "product_id"),
+    ("fact_order_line.address_id", "w_fact", "address_id", "w_dim_ship_address", "address_id"),
+]
+
+ORPHAN_COUNTS = f"WITH {FEED_STAR_CTES} " + " UNION ALL ".join(
+    f"SELECT '{name}' AS relationship, count(*) AS orphan_count FROM {child} c WHERE c.{fk} IS NOT NULL "
+    f"AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pk} = c.{fk})"
+    for name, child, fk, parent, pk in _RELATIONSHIPS)
+
+_INPUTS = ["order_feed", "return_feed", "customer_extract", "product_extract", "address_extract",
+           "fact_extract", "fact_increment", "line_deletes"]
+
+INPUT_ROW_COUNTS = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in _INPUTS)
+
+EXTRACT_TABLE_PROFILES = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, max({_stamp(c)}) AS latest_stamp FROM {t}"
+    for t, c in [("customer_extract", "tbl_last_dt"), ("product_extract", "tbl_last_dt"),
+                 ("address_extract", "tbl_last_dt"), ("fact_extract", "src_tbl_last_dt")])
+
+def _with_model_and_star(select: str) -> str:
+    from orderyard.plans import model_sql as m
+    return f"WITH {m.MODEL_CTES}, {STAR_CTES} {select}"
+
+
+QUARANTINE_COUNTS = _with_model_and_star(
+    "SELECT 'order_feed' AS table_name, (SELECT count(*) FROM order_feed) AS input_rows, "
+    "(SELECT count(*) FROM typed WHERE accepted) AS accepted_rows, "
+    "(SELECT count(*) FROM typed WHERE NOT accepted) AS rejected_rows UNION ALL " + " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {raw}) AS input_rows, "
+    f"(SELECT count(*) FROM {typed} WHERE accepted) AS accepted_rows, "
+    f"(SELECT count(*) FROM {typed} WHERE NOT accepted) AS rejected_rows"
+    for name, raw, typed in [("customer_extract", "customer_extract", "stg_customer"),
+                             ("product_extract", "product_extract", "stg_product"),
+                             ("address_extract", "address_extract", "stg_address"),
+                             ("fact_extract", "fact_extract", "fact_staging"),
+                             ("fact_increment", "fact_increment", "inc_staging")]))
