@@ -20,7 +20,7 @@ from orderyard.operators.lookup import bounded, spread
 from orderyard.plans import changes, extracts, quality, reports, staging, warehouse
 from orderyard.sources.periods import PeriodTable
 from orderyard.schemas import (
-    ADDRESS_EXTRACT_FIELDS, CUSTOMER_EXTRACT_FIELDS, FACT_EXTRACT_FIELDS, PRODUCT_EXTRACT_FIELDS)
+    ADDRESS_EXTRACT_FIELDS, CUSTOMER_EXTRACT_FIELDS, FACT_EXTRACT_FIELDS, MEASURES, PRODUCT_EXTRACT_FIELDS)
 from orderyard.sources import csv
 from orderyard.plans.normalize import PUBLIC_COLUMNS, public
 from orderyard.plans.pipeline import NormalizedLoad, load_counts, load_normalized
@@ -646,3 +646,56 @@ def constraint_report(spark: SparkSession, sf_dir: str) -> DataFrame:
                 F.lit(targets[fk]).alias("referenced_table"), F.lit(pk).alias("referenced_columns"),
                 F.col("orphan_count").cast("long").alias("violations")))
     return quality._union(parts)
+
+
+# --- batched and restarted normalized loads ------------------------------------------------
+
+def median_row_id(feed: DataFrame) -> int:
+    """Approximate median export row number (a distributed sketch, not a sort)."""
+    return int(feed.agg(F.percentile_approx("row_id", 0.5, 10000)).first()[0])
+
+
+@dataclass
+class BatchedLoad:
+    first: NormalizedLoad
+    second: NormalizedLoad
+
+
+def batched_load(spark: SparkSession, sf_dir: str) -> BatchedLoad:
+    """The feed applied as two successive upsert batches split at the median row id."""
+    root = _run_root(spark, ("batches", sf_dir), "batches")
+    feed, returns = read_order_feed(spark, sf_dir), read_return_feed(spark, sf_dir)
+    cut = median_row_id(feed)
+    first = load_normalized(TableStore(spark, f"{root}/batch1"), feed.filter(F.col("row_id") <= cut),
+                            returns, DEFAULT_AS_OF)
+    second = load_normalized(TableStore(spark, f"{root}/batch2"), feed.filter(F.col("row_id") > cut),
+                             returns, INCREMENT_AS_OF, current=first.model)
+    return BatchedLoad(first, second)
+
+
+def upsert_order_lines_in_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Order lines after applying the feed as two upsert batches; equal to one full load."""
+    return batched_load(spark, sf_dir).second.model.order_product.select(
+        "order_code", "product_code", *MEASURES)
+
+
+def assign_surrogate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Customer ids after the second batch: existing codes keep their ids, new codes are
+    numbered after the first batch's maximum in code order."""
+    batches = batched_load(spark, sf_dir)
+    before = batches.first.model.customer.select("customer_code", F.lit(False).alias("is_new"))
+    after = batches.second.model.customer.select("customer_code", "customer_id")
+    return (after.join(before, "customer_code", "left")
+            .select("customer_code", "customer_id", F.coalesce("is_new", F.lit(True)).alias("is_new")))
+
+
+def restart_normalized_load(spark: SparkSession, sf_dir: str, stop_at: int = 5) -> DataFrame:
+    """Stop a full normalized load after its `stop_at`-th table write, start it again on
+    the same folder and inputs, and report the tables it ends with."""
+    root = new_run_root(spark, "restart")
+    feed, returns = read_order_feed(spark, sf_dir), read_return_feed(spark, sf_dir)
+    try:
+        load_normalized(TableStore(spark, root, stop_after(stop_at)), feed, returns, DEFAULT_AS_OF)
+    except StopAfterWrite:
+        pass
+    return load_counts(load_normalized(TableStore(spark, root), feed, returns, DEFAULT_AS_OF))

@@ -374,3 +374,6 @@ REPEATED_LINE_KEYS = (
     f"SELECT order_id, product_id, count(*) AS copies, count(DISTINCT row_id) AS distinct_row_ids "
     f"FROM order_feed WHERE NOT {_blank('order_id')} AND NOT {_blank('product_id')} "
     f"GROUP BY order_id, product_id HAVING count(*) > 1")
+
+LINE_MEASURES = with_model(
+    "SELECT order_code, product_code, quantity, discount, sales, profit, shipping_cost FROM order_product")
