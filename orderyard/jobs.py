@@ -19,8 +19,11 @@ from orderyard import DEFAULT_AS_OF, INCREMENT_AS_OF
 from orderyard.operators.lookup import bounded, spread
 from orderyard.plans import changes, extracts, quality, reports, staging, warehouse
 from orderyard.sources.periods import PeriodTable
+from orderyard.streaming import feeds
+from orderyard.streaming.epochs import EpochStates, file_stream, run_to_end
 from orderyard.schemas import (
-    ADDRESS_EXTRACT_FIELDS, CUSTOMER_EXTRACT_FIELDS, FACT_EXTRACT_FIELDS, MEASURES, PRODUCT_EXTRACT_FIELDS)
+    ADDRESS_EXTRACT_FIELDS, CUSTOMER_EXTRACT_FIELDS, FACT_EXTRACT_FIELDS, FACT_EXTRACT_SCHEMA, MEASURES,
+    PRODUCT_EXTRACT_FIELDS)
 from orderyard.sources import csv
 from orderyard.plans.normalize import PUBLIC_COLUMNS, public
 from orderyard.plans.pipeline import NormalizedLoad, load_counts, load_normalized
@@ -379,7 +382,7 @@ class IncrementLoad:
 
 
 def refresh_star(spark: SparkSession, base: WarehouseLoad, increment: DataFrame, root: str,
-                 as_of: str, on_write=None) -> IncrementLoad:
+                 as_of: str, on_write=None, start: PeriodTable | None = None) -> IncrementLoad:
     """Restage the increment (replacing fact staging), resolve it against the star's
     dimensions and merge it into the fact, rewriting only the periods it touches.
     Every step publishes whole; a rerun on the same root resumes or redoes the
@@ -392,7 +395,8 @@ def refresh_star(spark: SparkSession, base: WarehouseLoad, increment: DataFrame,
     store.write_once("fact_unresolved", lambda: resolved.filter(~F.col("resolved")))
     source, rejected = warehouse.fact_source(resolved, as_of)
     store.write_once("fact_rejects", lambda: rejected)
-    table = PeriodTable(spark, f"{root}/fact_order_line", on_write=on_write, base=star.fact)
+    table = PeriodTable(spark, f"{root}/fact_order_line", on_write=on_write,
+                        base=start if start is not None else star.fact)
     if not store.has("refresh_published"):
         warehouse.refresh_periods(table, source, star.dim_date)
         store.write("refresh_published", spark.createDataFrame([(as_of,)], "batch string"))
@@ -699,3 +703,54 @@ def restart_normalized_load(spark: SparkSession, sf_dir: str, stop_at: int = 5)
     except StopAfterWrite:
         pass
     return load_counts(load_normalized(TableStore(spark, root), feed, returns, DEFAULT_AS_OF))
+
+
+# --- streams -------------------------------------------------------------------------------
+
+def _order_stream(spark: SparkSession, sf_dir: str):
+    root = _run_root(spark, ("stream-orders", sf_dir), "stream-orders")
+    return feeds.stream_order_feed(spark, sf_dir, "order_feed.parquet", root, DEFAULT_AS_OF)
+
+
+def stream_order_feed_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Order lines kept current from the order feed read as a stream (latest row wins)."""
+    states = _order_stream(spark, sf_dir)
+    return states.store(states.latest()).read("order_product").select("order_code", "product_code", *MEASURES)
+
+
+def stream_daily_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines, sales and profit per order date, kept from the order feed read as a stream."""
+    states = _order_stream(spark, sf_dir)
+    return states.store(states.latest()).read("daily_sales").select("order_date", "line_count", "sales", "profit")
+
+
+def stream_return_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Order return flags kept from the return feed read as a stream."""
+    orders = normalized_load(spark, sf_dir).model.order
+    root = _run_root(spark, ("stream-returns", sf_dir), "stream-returns")
+    return feeds.stream_return_flags(spark, sf_dir, "return_feed.parquet", orders, root)
+
+
+def fact_increment_handler(spark: SparkSession, base: WarehouseLoad, states: EpochStates, as_of: str):
+    def handle(batch: DataFrame, epoch: int) -> None:
+        if states.is_done(epoch):
+            return
+        before = states.latest(before=epoch)
+        start = None if before is None else PeriodTable(
+            spark, f"{states.store(before).root}/fact_order_line", base=base.star.fact)
+        refresh_star(spark, base, batch, states.store(epoch).root, as_of, start=start)
+        states.mark_done(epoch)
+    return handle
+
+
+def stream_fact_increment_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The star's fact after merging increment records read as a stream."""
+    base = star_from_extracts(spark, sf_dir)
+    root = _run_root(spark, ("stream-increment", sf_dir), "stream-increment")
+    states = EpochStates(spark, f"{root}/states")
+    stream = file_stream(spark, sf_dir, "fact_increment.parquet", FACT_EXTRACT_SCHEMA)
+    run_to_end(stream, fact_increment_handler(spark, base, states, INCREMENT_AS_OF), f"{root}/checkpoint")
+    last = states.latest()
+    table = base.star.fact if last is None else PeriodTable(
+        spark, f"{states.store(last).root}/fact_order_line", base=base.star.fact)
+    return table.read().select(*warehouse.FACT_COLUMNS)

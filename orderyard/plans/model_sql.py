@@ -377,3 +377,10 @@ REPEATED_LINE_KEYS = (
 
 LINE_MEASURES = with_model(
     "SELECT order_code, product_code, quantity, discount, sales, profit, shipping_cost FROM order_product")
+
+DAILY_SALES = with_model(
+    "SELECT o.order_date, count(*) AS line_count, CAST(sum(l.sales) AS DECIMAL(22,2)) AS sales, "
+    "CAST(sum(l.profit) AS DECIMAL(22,2)) AS profit FROM order_product l JOIN orders o ON o.order_id = l.order_id "
+    "GROUP BY o.order_date")
+
+ORDER_RETURN_FLAGS = with_model("SELECT order_code, returned_flag FROM returns")
