@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orderyard import DEFAULT_AS_OF, INCREMENT_AS_OF
 from orderyard.operators.lookup import bounded, spread
-from orderyard.plans import changes, extracts, quality, reports, staging, warehouse
+from orderyard.plans import approx, changes, extracts, quality, reports, staging, warehouse
 from orderyard.sources.periods import PeriodTable
 from orderyard.streaming import feeds
 from orderyard.streaming.epochs import EpochStates, file_stream, run_to_end
@@ -754,3 +754,20 @@ def stream_fact_increment_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = base.star.fact if last is None else PeriodTable(
         spark, f"{states.store(last).root}/fact_order_line", base=base.star.fact)
     return table.read().select(*warehouse.FACT_COLUMNS)
+
+
+# --- approximate aggregates ----------------------------------------------------------------
+
+def approx_distinct_customers_by_market(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Estimated number of distinct customers ordering in each ship market."""
+    return approx.approx_distinct_customers_by_market(normalized_load(spark, sf_dir).accepted)
+
+
+def approx_line_sales_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of line sales per customer segment."""
+    return approx.approx_line_sales_quantiles(normalized_load(spark, sf_dir).model)
+
+
+def approx_top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Products carrying at least 1% of all sales, with their sales."""
+    return approx.approx_top_products(normalized_load(spark, sf_dir).model)
