@@ -44,7 +44,7 @@ MEASURE_TYPES = {"quantity": "int", "discount": "decimal(5,2)", "sales": "decima
                  "profit": "decimal(12,2)", "shipping_cost": "decimal(12,2)"}
 
 
-def _reasons() -> Column:
+def _checks() -> list[tuple[Column, str]]:
     checks = []
     for code in ("order_id", "customer_id", "product_id"):
         checks.append((F.col(f"_b_{code}"), f"blank {FEED_RENAMES[code]}"))
@@ -56,6 +56,19 @@ def _reasons() -> Column:
     for name in ORDER_FEED_FIELDS[1:]:
         checks.append((~F.col(f"_b_{name}") & too_wide(F.col(name), feed_width(name)),
                        f"too wide {FEED_RENAMES.get(name, name)}"))
+    return checks
+
+
+def failed_any(checks: list[tuple[Column, str]]) -> Column:
+    """True when any check fails; evaluation stops at the first failure."""
+    out = None
+    for cond, _ in checks:
+        out = cond if out is None else out | cond
+    return out
+
+
+def reasons(checks: list[tuple[Column, str]]) -> Column:
+    """The labels of all failed checks, '; '-separated."""
     return F.concat_ws("; ", *[F.when(cond, F.lit(label)) for cond, label in checks])
 
 
@@ -83,9 +96,11 @@ def type_order_feed(raw: DataFrame) -> DataFrame:
         F.col("_p_order_date").alias("order_date"), F.col("_p_ship_date").alias("ship_date"),
         *[F.when(F.col(f"_b_{m}"), F.lit(0).cast(t)).otherwise(F.col(f"_p_{m}")).alias(m)
           for m, t in MEASURE_TYPES.items()],
-        _reasons().alias("_reasons"),
+        failed_any(_checks()).alias("_failed"),
+        # The reason text is built only for the few rejected rows.
+        F.when(failed_any(_checks()), reasons(_checks())).alias("_reasons"),
     )
-    accepted = F.col("_reasons") == F.lit("")
+    accepted = ~F.col("_failed")
     keep = [c for c in TYPED_FEED_COLUMNS if c not in ("row_id", "accepted", "reject_reason")]
     return values.select(
         "row_id",

@@ -27,7 +27,12 @@ def by_position(raw: DataFrame, names: list[str]) -> DataFrame:
 
 
 def _reason(checks: list[tuple[Column, str]]) -> Column:
-    return F.concat_ws("; ", *[F.when(cond, F.lit(label)) for cond, label in checks])
+    """The labels of all failed checks, built only when some check fails ('' otherwise)."""
+    failed = None
+    for cond, _ in checks:
+        failed = cond if failed is None else failed | cond
+    return F.when(failed, F.concat_ws("; ", *[F.when(cond, F.lit(label)) for cond, label in checks])) \
+        .otherwise(F.lit(""))
 
 
 def _finish(values: DataFrame, kept_on_reject: list[str], columns: list[str]) -> DataFrame:
