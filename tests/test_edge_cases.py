@@ -34,7 +34,8 @@ def model_of(spark, scratch, rows, returns=None):
     raw = spark.createDataFrame(rows, ORDER_FEED_SCHEMA)
     accepted = type_order_feed(raw).filter(F.col("accepted"))
     ret = None if returns is None else spark.createDataFrame(returns, "returned string, order_id string, region string")
-    return apply_batch(accepted, ret, None, AS_OF, lambda name, build: build())
+    store = TableStore(spark, scratch)
+    return apply_batch(accepted, ret, None, AS_OF, lambda name, build: store.write_once(name, build))
 
 
 def test_dates_both_forms_and_impossible_day(spark):
