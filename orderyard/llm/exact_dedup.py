@@ -24,15 +24,13 @@ def single_spaced(text: Column) -> Column:
 
 def _name_blocks(blocks: DataFrame) -> DataFrame:
     """(row, pos, n_blocks, at, name): the name of a block is the smallest place that holds its content."""
-    names = stored(
-        blocks.groupBy("block").agg(F.min("at").alias("name"))
-        .select(F.xxhash64("block").alias("hash"), "name", "block"), "block-names")
-    clashes = names.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    places = blocks.select("row", "pos", "n_blocks", "at", F.xxhash64("block").alias("hash"), "block")
-    if clashes.isEmpty():
-        return places.drop("block").join(names.drop("block"), "hash").drop("hash")
-    # Different blocks with one 64-bit hash: compare the contents themselves.
-    return places.join(names, ["hash", "block"]).drop("hash", "block")
+    first = blocks.groupBy("block").agg(F.min("at").alias("name"))
+    names = stored(first.select(F.xxhash64("block").alias("hash"), "name"), "block-names")
+    places = blocks.select("row", "pos", "n_blocks", "at", "block")
+    if names.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").isEmpty():
+        return places.withColumn("hash", F.xxhash64("block")).drop("block").join(names, "hash").drop("hash")
+    # Different blocks have the same 64-bit hash: look names up by the contents themselves.
+    return places.join(first, "block").drop("block")
 
 
 def _name_pairs(level: DataFrame) -> DataFrame:
