@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from orderyard.functions.text import as_col, is_blank
 
+# Patterns end with \z, as $ would let a final line feed pass.
 # A plain decimal: optional sign, digits with an optional point, outer spaces allowed.
-DECIMAL_TEXT = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+) *$"
+DECIMAL_TEXT = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+) *\z"
 # A whole number written in digits only, outer spaces allowed.
-DIGITS_TEXT = r"^ *[0-9]+ *$"
+DIGITS_TEXT = r"^ *[0-9]+ *\z"
 # An optionally signed whole number, outer spaces allowed.
-SIGNED_DIGITS_TEXT = r"^ *[+-]?[0-9]+ *$"
+SIGNED_DIGITS_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
 
 def parse_decimal(c, precision: int, scale: int) -> Column:

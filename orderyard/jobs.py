@@ -12,11 +12,11 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderyard import DEFAULT_AS_OF, INCREMENT_AS_OF
-from orderyard.operators.lookup import bounded, spread
+from orderyard.operators.lookup import spread
 from orderyard.plans import approx, changes, extracts, quality, reports, staging, warehouse
 from orderyard.sources.periods import PeriodTable
 from orderyard.streaming import feeds
@@ -28,7 +28,7 @@ from orderyard.sources import csv
 from orderyard.plans.normalize import PUBLIC_COLUMNS, public
 from orderyard.plans.pipeline import NormalizedLoad, load_counts, load_normalized
 from orderyard.sources.inputs import read_order_feed, read_return_feed, read_table
-from orderyard.sources.store import TableStore, shared_work_dir
+from orderyard.sources.store import FileSystem, TableStore, shared_work_dir
 
 _RUNS: dict[tuple, str] = {}
 
@@ -38,7 +38,8 @@ def new_run_root(spark: SparkSession, label: str) -> str:
 
 
 def _run_root(spark: SparkSession, key: tuple, label: str) -> str:
-    full_key = (spark.sparkContext.applicationId,) + key
+    """The run folder of a load; key is (kind, input folder, ...). Changed input files make a new load."""
+    full_key = (spark.sparkContext.applicationId, FileSystem(spark, key[1]).fingerprint(key[1])) + key
     if full_key not in _RUNS:
         _RUNS[full_key] = new_run_root(spark, label)
     return _RUNS[full_key]
@@ -239,6 +240,20 @@ def export_increment_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     return back
 
 
+def build_dim_date(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The warehouse calendar; staged facts dated outside it are written to `undated_facts`."""
+    root = _run_root(spark, ("calendar", sf_dir), "calendar")
+    store = TableStore(spark, root)
+    calendar = store.write_once("dim_date", lambda: warehouse.build_dim_date(spark, DEFAULT_AS_OF))
+
+    def undated() -> DataFrame:
+        staged = [staging.stage_facts(read_table(spark, sf_dir, name)).filter("accepted").withColumn("staged_from", F.lit(name))
+                  for name in ("fact_extract", "fact_increment")]
+        return warehouse.facts_outside_calendar(staged[0].unionByName(staged[1]), calendar)
+    store.write_once("undated_facts", undated)
+    return calendar
+
+
 # --- star warehouse from extracts ----------------------------------------------------------
 
 @dataclass
@@ -465,7 +480,7 @@ def star_sales_by_category_year(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines, units, sales, profit and cost per product category and order year of the refreshed star."""
     fact = star_after_increment(spark, sf_dir).fact.read()
     products = star_from_extracts(spark, sf_dir).star.dim_product.select("product_id", "category_name")
-    return (fact.join(bounded(products), "product_id")
+    return (fact.join(products, "product_id")
             .withColumn("year", (F.col("order_date_id") / 10000).cast("int"))
             .groupBy("category_name", "year").agg(
                 F.count(F.lit(1)).alias("line_count"),
@@ -654,9 +669,23 @@ def constraint_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # --- batched and restarted normalized loads ------------------------------------------------
 
-def median_row_id(feed: DataFrame) -> int:
-    """Approximate median export row number (a distributed sketch, not a sort)."""
-    return int(feed.agg(F.percentile_approx("row_id", 0.5, 10000)).first()[0])
+def median_row_id(feed: DataFrame, width: int = 1 << 16) -> float:
+    """Exact median export row number: rows are counted by ranges of `width` numbers, then
+    number by number inside the ranges that hold the middle rows."""
+    ranges = feed.groupBy(F.floor(F.col("row_id") / width).alias("at")).agg(F.count("*").alias("n"))
+    upto = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = ranges.select("at", "n", F.sum("n").over(upto).alias("upto"), F.sum("n").over(Window.partitionBy()).alias("rows"))
+    middle = []
+    for rank in (F.expr("(rows + 1) div 2"), F.expr("rows div 2 + 1")):
+        at, nth = ranges.where((F.col("upto") >= rank) & (F.col("upto") - F.col("n") < rank)).select(
+            "at", rank - F.col("upto") + F.col("n")).first()
+        for row_id, n in (feed.where(F.floor(F.col("row_id") / width) == at).groupBy("row_id")
+                          .agg(F.count("*").alias("n")).orderBy("row_id").collect()):  # `width` rows at most
+            nth -= n
+            if nth <= 0:
+                middle.append(row_id)
+                break
+    return sum(middle) / 2
 
 
 @dataclass

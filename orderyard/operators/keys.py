@@ -23,24 +23,16 @@ def _num_partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-SMALL_ID_ROWS = 200_000
-
-
 def assign_dense_ids(df: DataFrame, keys: list[str], id_col: str, start=0,
                      num_partitions: int | None = None) -> DataFrame:
     """Add `id_col` numbering rows start+1, start+2, ... in ascending key order, NULLs first.
 
-    Rows are expected to be distinct on `keys`. The source is materialized once
-    with a reliable checkpoint and counted. Up to SMALL_ID_ROWS rows are numbered
-    by one ordered window (a proven bound on that single task); larger inputs
-    take the range-partitioned path, which never gathers rows in one place.
+    Rows are expected to be distinct on `keys`. Every row count takes this one
+    path, and no step gathers rows in one place.
     """
     order = [F.col(k).asc_nulls_first() for k in keys]
-    src = df.checkpoint(eager=True)
-    if src.count() <= SMALL_ID_ROWS:
-        return src.withColumn(id_col, (F.lit(start) + F.row_number().over(Window.orderBy(*order))).cast("long"))
-    n = num_partitions or _num_partitions(src)
-    ranged = src.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    n = num_partitions or _num_partitions(df)
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ranged = ranged.checkpoint(eager=True)
     positioned = (ranged
                   .withColumn("_pos", F.monotonically_increasing_id())

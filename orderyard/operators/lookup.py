@@ -1,47 +1,8 @@
-"""Joins to lookup tables, broadcasting only what is proven small.
-
-A lookup side is broadcast only after its row count is checked against a
-bound; larger sides fall back to a shuffle join, where adaptive execution can
-still split a hot key (skew join) or switch to broadcast once real sizes are known.
-"""
+"""Helpers for joins and for inputs that arrive in few files."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-BROADCAST_ROW_LIMIT = 2_000_000
-BROADCAST_FILE_BYTES = 8 * 1024 * 1024  # compressed input bytes a broadcast lookup may come from
-
-
-def _input_bytes(df: DataFrame) -> int | None:
-    """Total size of the files a DataFrame reads (a listing, no Spark job); None if it reads none."""
-    files = df.inputFiles()
-    if not files:
-        return None
-    jvm = df.sparkSession.sparkContext._jvm
-    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-        if total > BROADCAST_FILE_BYTES:
-            break
-    return total
-
-
-def bounded(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint broadcast only when the lookup is proven small; otherwise return it unchanged.
-
-    A lookup computed from files totalling at most BROADCAST_FILE_BYTES is small by
-    construction (it cannot hold more than its inputs); anything else is counted,
-    stopping at `limit` + 1 rows. Larger lookups stay shuffle joins.
-    """
-    size = _input_bytes(df)
-    if size is not None:
-        return F.broadcast(df) if size <= BROADCAST_FILE_BYTES else df
-    rows = df.limit(limit + 1).count()
-    return F.broadcast(df) if rows <= limit else df
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from orderyard.functions.dates import stamp
 from orderyard.operators.latest import earliest_by, latest_by
-from orderyard.operators.lookup import bounded, null_safe_condition
+from orderyard.operators.lookup import null_safe_condition
 from orderyard.operators.upsert import upsert_by_key
 from orderyard.plans.feed import returned_order_codes
 from orderyard.schemas import GEO_PARTS, MEASURES
@@ -83,12 +83,18 @@ def _names(accepted: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def apply_batch(accepted: DataFrame, returns: DataFrame | None, cur: Model | None,
-                as_of: str, put: Put) -> Model:
+                as_of: str, put: Put, stored: bool = False) -> Model:
     """Upsert one batch of accepted feed rows (and return rows) into the model.
 
     `put(name, build)` publishes a table state and returns it read back; a
     restartable caller may return an already published state instead of building.
+    The ten tables each read the accepted rows, so these are published first unless
+    they are `stored` rows already; the typing plan then runs once.
     """
+    if not stored:
+        rows = accepted
+        accepted = put("accepted_rows", lambda: rows)
+
     def current(name):
         return None if cur is None else cur.table(name)
 
@@ -109,7 +115,7 @@ def apply_batch(accepted: DataFrame, returns: DataFrame | None, cur: Model | Non
         first = earliest_by(
             accepted.filter(F.col("category").isNotNull() & F.col("sub_category").isNotNull()),
             ["sub_category"], ["category"])
-        cats = bounded(category.select("category_id", F.col("category_name").alias("category")))
+        cats = category.select("category_id", F.col("category_name").alias("category"))
         return first.join(cats, "category").select(
             F.col("sub_category").alias("subcategory_name"), "category_id")
 
@@ -121,7 +127,7 @@ def apply_batch(accepted: DataFrame, returns: DataFrame | None, cur: Model | Non
         rows = accepted.filter(F.col("sub_category").isNotNull()
                                & (F.char_length("product_code") <= PRODUCT_CODE_WIDTH))
         per_pair = latest_by(rows, ["product_code", "sub_category"], ["product_name"])
-        subs = bounded(subcategory.select("subcategory_id", F.col("subcategory_name").alias("sub_category")))
+        subs = subcategory.select("subcategory_id", F.col("subcategory_name").alias("sub_category"))
         resolved = per_pair.join(subs, "sub_category")
         return latest_by(resolved, ["product_code"], ["product_name", "subcategory_id"]) \
             .withColumnRenamed("row_id", "src_row_id")
@@ -133,7 +139,7 @@ def apply_batch(accepted: DataFrame, returns: DataFrame | None, cur: Model | Non
     def customer_source():
         per_pair = latest_by(accepted.filter(F.col("segment").isNotNull()),
                              ["customer_code", "segment"], ["customer_name"])
-        segs = bounded(segment.select("segment_id", F.col("segment_name").alias("segment")))
+        segs = segment.select("segment_id", F.col("segment_name").alias("segment"))
         resolved = per_pair.join(segs, "segment")
         return latest_by(resolved, ["customer_code"], ["customer_name", "segment_id"]) \
             .withColumnRenamed("row_id", "src_row_id")
@@ -148,8 +154,8 @@ def apply_batch(accepted: DataFrame, returns: DataFrame | None, cur: Model | Non
                              ["order_code", "customer_code"], header)
         known = per_pair.join(customer.select("customer_code", "customer_id"), "customer_code")
         latest = latest_by(known, ["order_code"], header + ["customer_id"])
-        modes = bounded(ship_mode.select("ship_mode_id", F.col("ship_mode_name").alias("ship_mode")))
-        geos = bounded(geo.select("geo_id", *[F.col(p).alias("_g_" + p) for p in GEO_PARTS]))
+        modes = ship_mode.select("ship_mode_id", F.col("ship_mode_name").alias("ship_mode"))
+        geos = geo.select("geo_id", *[F.col(p).alias("_g_" + p) for p in GEO_PARTS])
         located = latest.join(modes, "ship_mode").join(
             geos, null_safe_condition_renamed(latest, geos, GEO_PARTS))
         return located.select("order_code", *ORDER_HEADER, F.col("row_id").alias("src_row_id"))
@@ -161,7 +167,7 @@ def apply_batch(accepted: DataFrame, returns: DataFrame | None, cur: Model | Non
     def line_source():
         latest = latest_by(accepted, ["order_code", "product_code"], MEASURES)
         with_order = latest.join(order.select("order_code", "order_id"), "order_code")
-        products = bounded(product.select("product_code", "product_id"))
+        products = product.select("product_code", "product_id")
         return with_order.join(products, "product_code").withColumnRenamed("row_id", "src_row_id")
 
     order_product = put("order_product", lambda: upsert_by_key(

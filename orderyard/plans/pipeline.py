@@ -54,7 +54,7 @@ def load_normalized(store: TableStore, feed: DataFrame, returns: DataFrame | Non
     """Type, validate and upsert one feed (or batch) into the model under `store`."""
     typed = stage_feed(store, feed)
     accepted = typed.filter(F.col("accepted"))
-    model = apply_batch(accepted, returns, current, as_of, restartable(store))
+    model = apply_batch(accepted, returns, current, as_of, restartable(store), stored=True)
     dropped = store.write_once("dropped", lambda: dropped_rows(accepted, model))
     return NormalizedLoad(typed, model, dropped)
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderyard.functions.dates import date_key, stamp
-from orderyard.operators.lookup import bounded
 from orderyard.operators.upsert import check_unique, merge_type1, upsert_by_key
 from orderyard.schemas import FACT_COLUMNS, FACT_MERGE_UPDATES, FACT_PRIORITY_WIDTH
 from orderyard.sources.periods import PeriodTable
@@ -54,6 +53,15 @@ def build_dim_date(spark: SparkSession, as_of: str, start: str = CALENDAR_START,
                 stamp(as_of).alias("tbl_last_dt")))
 
 
+def facts_outside_calendar(staged: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Staged facts with an order or ship date before the first or after the last calendar day."""
+    days = calendar.agg(F.min("full_date").alias("first_day"), F.max("full_date").alias("last_day"))
+    outside = [~F.col(c).between(F.col("first_day"), F.col("last_day")) for c in ("order_date", "ship_date")]
+    return (staged.crossJoin(F.broadcast(days))  # one row
+            .filter(F.coalesce(outside[0], F.lit(False)) | F.coalesce(outside[1], F.lit(False)))
+            .drop("first_day", "last_day"))
+
+
 def _required(df: DataFrame, cols: list[str]):
     missing = F.concat_ws("; ", *[F.when(F.col(c).isNull(), F.lit(f"missing {c}")) for c in cols])
     return missing
@@ -86,9 +94,9 @@ def resolve_fact_keys(staged: DataFrame, dim_customer: DataFrame, dim_product: D
     market, with a NULL postal code equal to NULL. `resolved` is true when all
     three ids are found and the order date is present. One row per staged row.
     """
-    customers = bounded(dim_customer.groupBy("customer_code").agg(F.min("customer_id").alias("customer_id")))
-    products = bounded(dim_product.groupBy("product_code").agg(F.min("product_id").alias("product_id")))
-    addresses = bounded(dim_address.groupBy(*ADDRESS_MATCH, "postal_code")
+    customers = dim_customer.groupBy("customer_code").agg(F.min("customer_id").alias("customer_id"))
+    products = dim_product.groupBy("product_code").agg(F.min("product_id").alias("product_id"))
+    addresses = (dim_address.groupBy(*ADDRESS_MATCH, "postal_code")
                         .agg(F.min("address_id").alias("address_id"))
                         .select("address_id", *[F.col(c).alias("_a_" + c) for c in ADDRESS_MATCH + ["postal_code"]]))
     cond = None
@@ -169,7 +177,7 @@ def refresh_periods(table: PeriodTable, source: DataFrame, calendar: DataFrame)
     # Periods that lose a matched row or gain a source row; at most one per period.
     keys = source.select("order_code", "product_id")
     old_periods = (table.read().select("order_code", "product_id", "order_period")
-                   .join(bounded(keys), ["order_code", "product_id"])
+                   .join(keys, ["order_code", "product_id"])
                    .select(F.col("order_period").alias("p")))
     new_periods = source.select(table.period_column().alias("p"))
     affected = sorted(r["p"] for r in old_periods.union(new_periods).distinct().collect())

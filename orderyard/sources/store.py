@@ -9,6 +9,7 @@ so a plan can read one state of a table while the next state is written.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Callable
 
@@ -42,6 +43,18 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
+    def is_folder(self, path: str) -> bool:
+        p = self._Path(path)
+        return bool(self._fs.exists(p)) and bool(self._fs.getFileStatus(p).isDirectory())
+
+    def fingerprint(self, path: str) -> str:
+        """Names, sizes and times of all files below a folder, as one hash; it changes when any file does."""
+        found, files = [], self._fs.listFiles(self._Path(path), True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+        return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
     def list_names(self, path: str) -> list[str]:
         p = self._Path(path)
         if not self._fs.exists(p):

@@ -12,8 +12,7 @@ def _reference_ids(df, key, start=0):
     return {r[key]: r["rid"] for r in df.withColumn("rid", F.row_number().over(w) + start).collect()}
 
 
-def test_range_path_matches_row_number(spark, monkeypatch):
-    monkeypatch.setattr(keys, "SMALL_ID_ROWS", 10)
+def test_many_rows_match_row_number(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 100003).cast("string").alias("code"))
     df = df.unionByName(spark.createDataFrame([(None,)], "code string"))
     for parts in (1, 3, 7):
@@ -22,7 +21,7 @@ def test_range_path_matches_row_number(spark, monkeypatch):
         assert ids == _reference_ids(df, "code", 100)
 
 
-def test_small_path_matches_row_number(spark):
+def test_few_rows_match_row_number(spark):
     df = spark.createDataFrame([("b",), ("a",), ("c",), (None,)], "code string")
     ids = {r["code"]: r["cid"] for r in keys.assign_dense_ids(df, ["code"], "cid").collect()}
     assert ids == {None: 1, "a": 2, "b": 3, "c": 4}
