@@ -6,11 +6,13 @@ Two trees, or a tree and itself, are traversed together, and a pair of nodes is
 left out when even the largest overlap that its bitmaps and sizes allow is too
 small. What remains is verified on the sets themselves.
 
-Two similar sets share one of their least shingle hashes, at a rank that follows
-from the similarity. Documents meet in a tree for each such shingle, so no pair
-of dissimilar documents is formed without a shared rare part. First each
-document enters the tree of its least hash alone, which joins most copies; then
-the trees of all other hashes handle only documents that are still apart.
+Two similar sets share one of their first shingles in any fixed order, up to a
+rank that follows from the similarity. Documents meet in a tree for each such
+shingle. The order puts shingles that look common in a sample last, so that
+passages which many documents share seldom bring documents together; it decides
+how much is compared, never what is found. Candidates are verified in one tree
+each at first, which connects most copies; the other trees then compare only
+documents that are still apart.
 """
 
 from __future__ import annotations
@@ -29,11 +31,18 @@ from orderyard.sources.inputs import read_table
 
 SHINGLE_WORDS = 3
 PERCENT = 90
-BITS = 2048
+#: Bits of the smallest signature; larger sets have four or more bits per shingle.
+MIN_BITS = 1024
 #: Documents below one leaf, and children of an inner node.
 LEAF, FANOUT = 16, 8
 #: Larger trees are cut into blocks of about this many documents, and each pair of blocks is a task of its own.
 BLOCK = 1_000
+#: Rows of small trees that are compared in one call.
+CALL_ROWS = 5_000
+#: Documents in which common shingles are looked for, and how many of them make a shingle common.
+SAMPLE, COMMON = 10_000, 4
+#: Slots of the table of common shingles; others that fall into a marked slot count as common too.
+SLOT_BITS = 22
 #: Pairs of documents compared at once.
 STEP = 1 << 16
 
@@ -44,8 +53,9 @@ def least_overlap(size: np.ndarray | int, percent: int) -> np.ndarray | int:
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    bits = np.zeros(BITS, np.uint8)
-    bits[shingles & np.uint64(BITS - 1)] = 1
+    size = max(MIN_BITS, 1 << (4 * len(shingles) - 1).bit_length()) if len(shingles) else MIN_BITS
+    bits = np.zeros(size, np.uint8)
+    bits[shingles & np.uint64(size - 1)] = 1
     return np.packbits(bits)
 
 
@@ -96,80 +106,137 @@ class SignatureTree:
                 stack.append((level - 1, left[keep], right[keep]))
 
 
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _sets(docs: DataFrame, words: int) -> DataFrame:
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingle_set(text.as_py() or b"", words).tobytes() for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc", "shingles"])
+
+    return docs.mapInArrow(sets, "doc long, shingles binary")
+
+
+def _common_slots(docs: DataFrame, words: int) -> np.ndarray:
+    """Marks the slots of shingles that several documents of a sample hold."""
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(1):
+                found = np.unique(_slots(shingle_set(text.as_py() or b"", words)))
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["slot"])
+
+    share = max(1, docs.count() // SAMPLE)
+    seen = docs.where(F.pmod(F.xxhash64("doc"), F.lit(share)) == 0).mapInArrow(slots, "slot long")
+    counts = seen.groupBy("slot").agg(F.count("*").alias("n"))
+    # Unrelated shingles share slots too, so a common one must stand out from the mean.
+    counts = stored(counts, "shingle-slots")
+    usual = counts.agg(F.avg("n")).first()[0] or 0.0
+    common = np.zeros(1 << SLOT_BITS, bool)
+    common[counts.where(F.col("n") >= COMMON + 2 * usual).select("slot").toPandas()["slot"]] = True
+    return common
+
+
 def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: set size, two sums that name the set, its signature, and the least hashes."""
+    """Per document: set size, two sums that name the set, its signature, and its first shingles."""
+    marked = np.packbits(_common_slots(docs, words))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = np.unpackbits(marked).astype(bool)
         for batch in batches:
             rows = []
             for text in batch.column(1):
                 found = shingle_set(text.as_py() or b"", words)
                 squares = np.sum(found * found, dtype=np.uint64)
-                first = found[:len(found) - least_overlap(len(found), percent) + 1] if len(found) else found
+                last = common[_slots(found)]
+                first = np.concatenate([found[~last], found[last]])[:len(found) - least_overlap(len(found), percent) + 1]
                 rows.append((len(found), int(np.sum(found, dtype=np.uint64).view(np.int64)), int(squares.view(np.int64)),
                              signature(found).tobytes(), first.view(np.int64)))
             columns = list(zip(*rows)) or [[]] * 5
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns, kinds)],
-                                             ["doc", "n", "name1", "name2", "bits", "least"])
+                                             ["doc", "n", "name1", "name2", "bits", "first"])
 
-    return docs.mapInArrow(describe, "doc long, n long, name1 long, name2 long, bits binary, least array<long>")
+    return docs.mapInArrow(describe, "doc long, n long, name1 long, name2 long, bits binary, first array<long>")
 
 
-def _sets(docs: DataFrame, words: int) -> DataFrame:
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingle_set(text.as_py() or b"", words).tobytes() for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc", "shingles"])
+def _by_task(rows: DataFrame, n_rows: int, compare, schema: str) -> DataFrame:
+    """Apply compare to each tree's rows (or pair of blocks); small trees share a call."""
+    task = ["tree", "low", "high"]
 
-    return docs.mapInArrow(sets, "doc long, shingles binary")
+    def compare_all(batch: pd.DataFrame) -> pd.DataFrame:
+        batch = batch.sort_values(task, ignore_index=True)
+        new = (batch[task] != batch[task].shift()).any(axis=1).to_numpy()
+        bounds = np.append(np.flatnonzero(new), len(batch))
+        return pd.concat([compare(batch.iloc[a:b].reset_index(drop=True)) for a, b in zip(bounds, bounds[1:])])
+
+    calls = F.pmod(F.xxhash64(*task), F.lit(n_rows // CALL_ROWS + 1))
+    return rows.withColumn("call", calls).groupBy("call").applyInPandas(compare_all, schema)
+
+
+def _folded(bitmaps: pd.Series, size: int) -> np.ndarray:
+    """Signatures of several lengths in the shortest of them: bits that fall together are joined by OR."""
+    return np.stack([np.bitwise_or.reduce(np.frombuffer(x, np.uint64).reshape(-1, size // 8), axis=0) for x in bitmaps])
+
+
+def _pairs(rows: pd.DataFrame, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs that may be similar; in a pair of blocks, only those with one document of each."""
+    block, one_block = rows["block"].to_numpy(), rows["low"].iloc[0] == rows["high"].iloc[0]
+    n, length = rows["n"].to_numpy(), rows["bits"].map(len).to_numpy()
+    lengths = np.unique(length)
+    for short in lengths:
+        for long in lengths[lengths >= short]:
+            # Of two lengths, only the largest small sets and the smallest large ones are near in size.
+            near = (length == short) & (n * 100 >= n[length == long].min() * percent)
+            near |= (length == long) & (n * percent <= n[length == short].max() * 100)
+            at = np.flatnonzero(near)
+            if len(at) < 2:
+                continue
+            for a, b in SignatureTree(_folded(rows["bits"].iloc[at], short), n[at]).pairs(percent):
+                a, b = at[a], at[b]
+                fits = (one_block | (block[a] != block[b])) & ((short == long) | (length[a] != length[b]))
+                yield a[fits], b[fits]
 
 
-def _bitmaps(rows: pd.DataFrame) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(rows), -1)
+def _candidates(entries: DataFrame, percent: int) -> DataFrame:
+    """Documents with a possible partner in a tree: tree, low, high, block, doc. entries: tree, n_docs, doc, n, bits."""
 
+    def possible(rows: pd.DataFrame) -> pd.DataFrame:
+        found = np.zeros(len(rows), bool)
+        for a, b in _pairs(rows, percent):
+            found[a] = found[b] = True
+        return rows.loc[found, ["tree", "low", "high", "block", "doc"]]
 
-def _apart(rows: pd.DataFrame, a: np.ndarray, b: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """Pairs still to be compared here: of different components, and not both of one block in a pair of blocks."""
-    block = rows["block"].to_numpy()
-    return (group[a] != group[b]) & ((block[a] != block[b]) | (rows["low"].to_numpy()[a] == rows["high"].to_numpy()[a]))
+    blocks = F.ceil(F.col("n_docs") / BLOCK).cast("int")
+    dealt = entries.withColumn("block", F.pmod(F.xxhash64("doc"), blocks).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+        "tree", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc", "n", "bits")
+    return _by_task(dealt, entries.count(), possible, "tree long, low int, high int, block int, doc long")
 
 
-def _links(members: DataFrame, described: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar documents of each tree. members: tree, n_docs, doc, group."""
+def _links(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar documents of each tree; members have group and shingles besides.
 
-    def candidates(rows: pd.DataFrame) -> pd.DataFrame:
-        found, group = np.zeros(len(rows), bool), rows["group"].to_numpy()
-        for a, b in SignatureTree(_bitmaps(rows), rows["n"].to_numpy()).pairs(percent):
-            fits = _apart(rows, a, b, group)
-            found[a[fits]] = found[b[fits]] = True
-        return rows.loc[found, ["tree", "low", "high", "block", "doc", "group"]]
+    Documents of one group are connected already and aren't compared again.
+    """
 
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
-        group, docs_, out = np.unique(rows["group"], return_inverse=True)[1], rows["doc"].to_numpy(), []
-        for a, b in SignatureTree(_bitmaps(rows), rows["n"].to_numpy()).pairs(percent):
-            fits = _apart(rows, a, b, group)
-            for i, j in zip(a[fits], b[fits]):
+        group, doc, out = np.unique(rows["group"], return_inverse=True)[1], rows["doc"].to_numpy(), []
+        for a, b in _pairs(rows, percent):
+            apart = group[a] != group[b]
+            for i, j in zip(a[apart], b[apart]):
                 if group[i] == group[j]:
                     continue
-                overlap = len(sets[i]) + len(sets[j]) - len(np.union1d(sets[i], sets[j]))
-                if _similar(overlap, len(sets[i]) + len(sets[j]), percent):
-                    out.append((docs_[i], docs_[j]))
+                sizes = len(sets[i]) + len(sets[j])
+                if _similar(sizes - len(np.union1d(sets[i], sets[j])), sizes, percent):
+                    out.append((doc[i], doc[j]))
                     group[group == group[j]] = group[i]
         return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
-    blocks = F.ceil(F.col("n_docs") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc"), blocks).cast("int")
-    task = ["tree", "low", "high"]
-    dealt = members.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
-        "tree", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc", "group")
-    signed = described.select("doc", "n", "bits")
-    found = stored(dealt.join(signed, "doc").groupBy(*task).applyInPandas(
-        candidates, "tree long, low int, high int, block int, doc long, group long"), "similar-candidates")
-    sets = stored(_sets(docs.join(found.select("doc").distinct(), "doc", "left_semi"), words), "shingle-sets")
-    return stored(found.join(signed, "doc").join(sets, "doc").groupBy(*task).applyInPandas(verify, "a long, b long"),
-                  "similar-links")
+    return stored(_by_task(members, members.count(), verify, "a long, b long"), "similar-links")
 
 
 def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT, key: str = "doc_id",
@@ -183,29 +250,33 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("binary").alias("text"))
     described = stored(_describe(docs, words, percent), "shingle-signatures")
     names = ["n", "name1", "name2"]
-    same = stored(described.where("n > 0").groupBy(*names).agg(F.min("doc").alias("first")), "equal-sets")
-    firsts = stored(described.join(same.select(F.col("first").alias("doc")), "doc", "left_semi"), "distinct-sets")
-
-    in_tree = firsts.select("doc", F.element_at("least", 1).alias("tree"), F.col("doc").alias("group"))
-    trees = stored(in_tree.groupBy("tree").agg(F.count("*").alias("n_docs")).where("n_docs > 1"), "signature-trees")
-    links = _links(in_tree.join(trees, "tree"), firsts, docs, words, percent)
-
-    groups = stored(connected_components(links), "first-components")
-    in_tree = stored(
-        firsts.select("doc", "least").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-        .select("doc", F.explode("least").alias("tree"), F.coalesce("component", "doc").alias("group")), "tree-members")
-    # Trees with the same documents do the same work, so one of them is enough.
+    same = stored(described.where("n > 0").groupBy(*names).agg(F.min("doc").alias("least_doc")), "equal-sets")
+    distinct = stored(described.join(same.select(F.col("least_doc").alias("doc")), "doc", "left_semi"), "distinct-sets")
+    entries = distinct.select("doc", "n", F.explode("first").alias("tree"))
+    # Two documents of too different size need no tree; trees of the same documents do the same work.
     trees = stored(
-        in_tree.groupBy("tree").agg(
-            F.count("*").alias("n_docs"), F.sum(F.xxhash64("doc").cast("decimal(38,0)")).alias("docs"),
-            F.min("group").alias("low"), F.max("group").alias("high"))
-        .where("low != high").groupBy("n_docs", "docs").agg(F.min("tree").alias("tree")).select("tree", "n_docs"),
-        "signature-trees")
-    links = links.union(_links(in_tree.join(trees, "tree"), firsts, docs, words, percent))
+        entries.groupBy("tree").agg(F.count("*").alias("n_docs"), F.min("n").alias("low"), F.max("n").alias("high"),
+                                    F.sum(F.xxhash64("doc").cast("decimal(38,0)")).alias("docs"))
+        .where((F.col("n_docs") > 2) | (F.col("n_docs") == 2) & (F.col("low") * 100 >= F.col("high") * percent))
+        .groupBy("n_docs", "docs").agg(F.min("tree").alias("tree")).select("tree", "n_docs"), "signature-trees")
+    signed = distinct.select("doc", "n", "bits")
+    entries = stored(entries.select("doc", "tree").join(trees, "tree"), "tree-members")
+    found = stored(_candidates(entries.join(signed, "doc"), percent), "similar-candidates")
+    near = stored(found.groupBy("doc").agg(F.min("tree").alias("first_tree")), "candidate-documents")
+    sets = stored(_sets(docs.join(near.select("doc"), "doc", "left_semi"), words).join(signed, "doc"), "shingle-sets")
+
+    firsts = found.join(near, "doc").where("tree = first_tree").withColumn("group", F.col("doc"))
+    links = _links(firsts.join(sets, "doc"), percent)
+    groups = stored(connected_components(links), "first-components")
+    members = stored(found.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
+        "group", F.coalesce("component", "doc")), "tree-members")
+    apart = stored(members.groupBy("tree", "low", "high").agg(F.min("group").alias("a"), F.max("group").alias("b"))
+                   .where("a != b").drop("a", "b"), "open-trees")
+    links = links.union(_links(members.join(apart, ["tree", "low", "high"]).join(sets, "doc"), percent))
 
     components = stored(connected_components(links), "similar-components")
-    labelled = stored(same.join(components.withColumnRenamed("node", "first"), "first", "left").select(
-        *names, F.coalesce("component", "first").alias("component_id")), "set-components")
+    labelled = stored(same.join(components.withColumnRenamed("node", "least_doc"), "least_doc", "left").select(
+        *names, F.coalesce("component", "least_doc").alias("component_id")), "set-components")
     return described.select("doc", *names).join(labelled, names, "left").select(
         F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc").alias("component_id"))
 
