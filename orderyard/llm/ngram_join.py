@@ -225,15 +225,23 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
         group, doc, out = np.unique(rows["group"], return_inverse=True)[1], rows["doc"].to_numpy(), []
+        n = rows["n"].to_numpy()
         for a, b in _pairs(rows, percent):
-            apart = group[a] != group[b]
-            for i, j in zip(a[apart], b[apart]):
-                if group[i] == group[j]:
+            order = np.argsort(a, kind="stable")
+            a, b = a[order], b[order]
+            cuts = np.flatnonzero(np.diff(a, prepend=-1))
+            for i, others in zip(a[cuts], np.split(b, cuts[1:])):
+                others = others[group[others] != group[i]]
+                if not len(others):
                     continue
-                sizes = len(sets[i]) + len(sets[j])
-                if _similar(sizes - len(np.union1d(sets[i], sets[j])), sizes, percent):
-                    out.append((doc[i], doc[j]))
-                    group[group == group[j]] = group[i]
+                # All partners of a document are looked up in its sorted set at once.
+                shingles, lengths = np.concatenate([sets[j] for j in others]), n[others]
+                at = np.minimum(np.searchsorted(sets[i], shingles), n[i] - 1)
+                overlap = np.add.reduceat(sets[i][at] == shingles, np.cumsum(lengths) - lengths, dtype=np.int64)
+                for j in others[_similar(overlap, lengths + n[i], percent)]:
+                    if group[i] != group[j]:
+                        out.append((doc[i], doc[j]))
+                        group[group == group[j]] = group[i]
         return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
     return stored(_by_task(members, members.count(), verify, "a long, b long"), "similar-links")
