@@ -6,13 +6,16 @@ Two trees, or a tree and itself, are traversed together, and a pair of nodes is
 left out when even the largest overlap that its bitmaps and sizes allow is too
 small. What remains is verified on the sets themselves.
 
-Two similar sets share one of their first shingles in any fixed order, up to a
-rank that follows from the similarity. Documents meet in a tree for each such
-shingle. The order puts shingles that look common in a sample last, so that
-passages which many documents share seldom bring documents together; it decides
-how much is compared, never what is found. Candidates are verified in one tree
-each at first, which connects most copies; the other trees then compare only
-documents that are still apart.
+Trees are found by dealing the shingles of a set into buckets by their hash. Two
+similar sets differ in a bounded number of shingles, and so in at most as many
+buckets. Of one bucket more than that, at least one is equal in both, and
+documents meet in a tree for each bucket that they have in common. Buckets with
+many shingles are taken first, as unrelated documents seldom agree on them;
+shingles that look common in a sample don't count there, so that passages which
+many documents share seldom bring documents together. The order decides how much
+is compared, never what is found. Candidates are verified in one tree each at
+first, which connects most copies; the other trees then compare only documents
+that are still apart.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderyard.llm.components import connected_components
-from orderyard.llm.shingles import shingle_set
+from orderyard.llm.shingles import mix, shingle_set
 from orderyard.llm.storage import stored
 from orderyard.sources.inputs import read_table
 
@@ -47,11 +50,6 @@ SLOT_BITS = 22
 STEP = 1 << 16
 
 
-def least_overlap(size: np.ndarray | int, percent: int) -> np.ndarray | int:
-    """The fewest shingles that a set of this size shares with any set it is linked to."""
-    return -(-size * percent // 100)
-
-
 def signature(shingles: np.ndarray) -> np.ndarray:
     size = max(MIN_BITS, 1 << (4 * len(shingles) - 1).bit_length()) if len(shingles) else MIN_BITS
     bits = np.zeros(size, np.uint8)
@@ -110,13 +108,43 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
+def bucket_names(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """Names of buckets of a set's shingles; any other set that is linked to it has one of them too.
+
+    The number of buckets follows from a range of sizes, with the larger set's
+    range holding for both, so a set near the end of its range has buckets for
+    the next one as well. Both sets take their first buckets in one order, which
+    depends on a bucket's shingles alone, and take more than can differ.
+    """
+    n = len(shingles)
+    differ = n * (100 - percent) // percent
+    if not differ:
+        return np.empty(0, np.uint64)  # linked to equal sets only
+    names = []
+    for size in range((n - 1).bit_length(), (n * 100 // percent - 1).bit_length() + 1):
+        buckets = ((1 << size) * (100 - percent) // percent + 1) * 6 // 5
+        bucket = ((shingles >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        sums = np.zeros(buckets, np.uint64)
+        sums[bucket[starts]] = np.add.reduceat(shingles, starts)
+        name = mix(mix(sums) + np.arange(buckets, dtype=np.uint64) + np.uint64(buckets << 32))
+        rare = np.bincount(bucket, ~common[_slots(shingles)], buckets).astype(np.uint64)
+        rank = (rare << np.uint64(40)) | (name >> np.uint64(24))
+        names.append(name[rank >= np.partition(rank, buckets - 1 - differ)[buckets - 1 - differ]])
+    return np.concatenate(names)
+
+
 def _sets(docs: DataFrame, words: int) -> DataFrame:
+    """Per document: set size, the set and its signature."""
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(text.as_py() or b"", words).tobytes() for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc", "shingles"])
+            found = [shingle_set(text.as_py() or b"", words) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(map(len, found), pa.int64()), pa.array([x.tobytes() for x in found], pa.binary()),
+                 pa.array([signature(x).tobytes() for x in found], pa.binary())], ["doc", "n", "shingles", "bits"])
 
-    return docs.mapInArrow(sets, "doc long, shingles binary")
+    return docs.mapInArrow(sets, "doc long, n long, shingles binary, bits binary")
 
 
 def _common_slots(docs: DataFrame, words: int) -> np.ndarray:
@@ -140,7 +168,7 @@ def _common_slots(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: set size, two sums that name the set, its signature, and its first shingles."""
+    """Per document: set size, two sums that name the set, and the trees that it belongs to."""
     marked = np.packbits(_common_slots(docs, words))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,16 +178,14 @@ def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for text in batch.column(1):
                 found = shingle_set(text.as_py() or b"", words)
                 squares = np.sum(found * found, dtype=np.uint64)
-                last = common[_slots(found)]
-                first = np.concatenate([found[~last], found[last]])[:len(found) - least_overlap(len(found), percent) + 1]
                 rows.append((len(found), int(np.sum(found, dtype=np.uint64).view(np.int64)), int(squares.view(np.int64)),
-                             signature(found).tobytes(), first.view(np.int64)))
-            columns = list(zip(*rows)) or [[]] * 5
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
+                             bucket_names(found, common, percent).view(np.int64)))
+            columns = list(zip(*rows)) or [[]] * 4
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns, kinds)],
-                                             ["doc", "n", "name1", "name2", "bits", "first"])
+                                             ["doc", "n", "name1", "name2", "trees"])
 
-    return docs.mapInArrow(describe, "doc long, n long, name1 long, name2 long, bits binary, first array<long>")
+    return docs.mapInArrow(describe, "doc long, n long, name1 long, name2 long, trees array<long>")
 
 
 def _by_task(rows: DataFrame, n_rows: int, compare, schema: str) -> DataFrame:
@@ -256,22 +282,20 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     no shingles and no links. Documents with equal sets are one to the trees.
     """
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("binary").alias("text"))
-    described = stored(_describe(docs, words, percent), "shingle-signatures")
+    described = stored(_describe(docs, words, percent), "shingle-names")
     names = ["n", "name1", "name2"]
     same = stored(described.where("n > 0").groupBy(*names).agg(F.min("doc").alias("least_doc")), "equal-sets")
-    distinct = stored(described.join(same.select(F.col("least_doc").alias("doc")), "doc", "left_semi"), "distinct-sets")
-    entries = distinct.select("doc", "n", F.explode("first").alias("tree"))
-    # Two documents of too different size need no tree; trees of the same documents do the same work.
-    trees = stored(
-        entries.groupBy("tree").agg(F.count("*").alias("n_docs"), F.min("n").alias("low"), F.max("n").alias("high"),
-                                    F.sum(F.xxhash64("doc").cast("decimal(38,0)")).alias("docs"))
-        .where((F.col("n_docs") > 2) | (F.col("n_docs") == 2) & (F.col("low") * 100 >= F.col("high") * percent))
-        .groupBy("n_docs", "docs").agg(F.min("tree").alias("tree")).select("tree", "n_docs"), "signature-trees")
-    signed = distinct.select("doc", "n", "bits")
-    entries = stored(entries.select("doc", "tree").join(trees, "tree"), "tree-members")
-    found = stored(_candidates(entries.join(signed, "doc"), percent), "similar-candidates")
+    entries = described.join(same.select(F.col("least_doc").alias("doc")), "doc", "left_semi").select(
+        "doc", F.explode("trees").alias("tree"))
+    shared = entries.groupBy("tree").agg(F.count("*").alias("n_docs")).where("n_docs > 1")
+    entries = stored(entries.join(shared, "tree"), "tree-members")
+    # Trees of the same documents do the same work.
+    trees = entries.groupBy("tree", "n_docs").agg(F.sum(F.xxhash64("doc").cast("decimal(38,0)")).alias("docs")).groupBy(
+        "n_docs", "docs").agg(F.min("tree").alias("tree"))
+    entries = stored(entries.join(trees.select("tree"), "tree", "left_semi"), "tree-members")
+    sets = stored(_sets(docs.join(entries.select("doc").distinct(), "doc", "left_semi"), words), "shingle-sets")
+    found = stored(_candidates(entries.join(sets.select("doc", "n", "bits"), "doc"), percent), "similar-candidates")
     near = stored(found.groupBy("doc").agg(F.min("tree").alias("first_tree")), "candidate-documents")
-    sets = stored(_sets(docs.join(near.select("doc"), "doc", "left_semi"), words).join(signed, "doc"), "shingle-sets")
 
     firsts = found.join(near, "doc").where("tree = first_tree").withColumn("group", F.col("doc"))
     links = _links(firsts.join(sets, "doc"), percent)

@@ -12,7 +12,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _powers = np.ones(1, np.uint64)
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
+    """Spread every bit of 64-bit hashes over all others."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
@@ -36,7 +37,7 @@ def word_hashes(text: bytes) -> np.ndarray:
     starts = np.cumsum(lengths) - lengths
     place = np.arange(starts[-1] + lengths[-1]) - np.repeat(starts, lengths)
     values = _VALUE[data[inside[1:-1]]] * _power_table(int(lengths.max()))[place]
-    return _mix(np.add.reduceat(values, starts))
+    return mix(np.add.reduceat(values, starts))
 
 
 def shingle_set(text: bytes, words: int) -> np.ndarray:
@@ -48,5 +49,5 @@ def shingle_set(text: bytes, words: int) -> np.ndarray:
     last = len(hashes) - words + 1
     shingles = hashes[:last]
     for i in range(1, words):
-        shingles = _mix(shingles * _BASE + hashes[i:last + i])
+        shingles = mix(shingles * _BASE + hashes[i:last + i])
     return np.unique(shingles)

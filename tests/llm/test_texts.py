@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,6 +146,21 @@ def test_similar_documents_match_all_pairs(spark, monkeypatch):
         assert [got[i]["component_id"] for i in range(len(texts))] == component
 
 
+def test_linked_sets_have_a_bucket_in_common():
+    draw = np.random.default_rng(3)
+    for percent in (50, 80, 90):
+        for n in [*range(1, 70), 127, 128, 129, 1000]:
+            common = draw.random(1 << ngram_join.SLOT_BITS) < 0.5
+            union = np.unique(draw.integers(0, 2**64, n, dtype=np.uint64))
+            for left_out in (0, 0.3, 0.5, 1):  # how the shingles that differ are split between the two sets
+                differ = draw.permutation(n)[:n * (100 - percent) // 100]
+                cut = int(len(differ) * left_out)
+                a, b = np.delete(union, differ[:cut]), np.delete(union, differ[cut:])
+                if len(differ):
+                    names = [ngram_join.bucket_names(x, common, percent) for x in (a, b)]
+                    assert len(np.intersect1d(*names)), (percent, n, left_out)
+
+
 def test_shingles_lower_only_ascii_letters():
     assert (shingle_set(b"A b C d", 3) == shingle_set(b"a B\tc\n D", 3)).all()
     assert set(shingle_set("É b c".encode(), 3)) != set(shingle_set("é b c".encode(), 3))
