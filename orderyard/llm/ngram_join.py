@@ -6,16 +6,14 @@ Two trees, or a tree and itself, are traversed together, and a pair of nodes is
 left out when even the largest overlap that its bitmaps and sizes allow is too
 small. What remains is verified on the sets themselves.
 
-Trees are found by dealing the shingles of a set into buckets by their hash. Two
-similar sets differ in a bounded number of shingles, and so in at most as many
-buckets. Of one bucket more than that, at least one is equal in both, and
-documents meet in a tree for each bucket that they have in common. Buckets with
-many shingles are taken first, as unrelated documents seldom agree on them;
+The shingles of a set are dealt into buckets by their hash. Two similar sets
+differ in a bounded number of shingles, and so in at most as many buckets. Of one
+bucket more than that, at least one is equal in both. Documents that are connected
+by equal buckets make up one tree, so each is compared in one place only. Buckets
+with many shingles are taken first, as unrelated documents seldom agree on them;
 shingles that look common in a sample don't count there, so that passages which
 many documents share seldom bring documents together. The order decides how much
-is compared, never what is found. Candidates are verified in one tree each at
-first, which connects most copies; the other trees then compare only documents
-that are still apart.
+is compared, never what is found.
 """
 
 from __future__ import annotations
@@ -168,7 +166,7 @@ def _common_slots(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: set size, two sums that name the set, and the trees that it belongs to."""
+    """Per document: set size, two sums that name the set, and names of its buckets."""
     marked = np.packbits(_common_slots(docs, words))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,9 +181,9 @@ def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
             columns = list(zip(*rows)) or [[]] * 4
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns, kinds)],
-                                             ["doc", "n", "name1", "name2", "trees"])
+                                             ["doc", "n", "name1", "name2", "buckets"])
 
-    return docs.mapInArrow(describe, "doc long, n long, name1 long, name2 long, trees array<long>")
+    return docs.mapInArrow(describe, "doc long, n long, name1 long, name2 long, buckets array<long>")
 
 
 def _by_task(rows: DataFrame, n_rows: int, compare, schema: str) -> DataFrame:
@@ -243,14 +241,11 @@ def _candidates(entries: DataFrame, percent: int) -> DataFrame:
 
 
 def _links(members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar documents of each tree; members have group and shingles besides.
-
-    Documents of one group are connected already and aren't compared again.
-    """
+    """Links (a, b) that connect all similar documents of each tree; members have shingles besides."""
 
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
-        group, doc, out = np.unique(rows["group"], return_inverse=True)[1], rows["doc"].to_numpy(), []
+        group, doc, out = np.arange(len(rows)), rows["doc"].to_numpy(), []  # connected documents aren't compared again
         n = rows["n"].to_numpy()
         for a, b in _pairs(rows, percent):
             order = np.argsort(a, kind="stable")
@@ -286,25 +281,14 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     names = ["n", "name1", "name2"]
     same = stored(described.where("n > 0").groupBy(*names).agg(F.min("doc").alias("least_doc")), "equal-sets")
     entries = described.join(same.select(F.col("least_doc").alias("doc")), "doc", "left_semi").select(
-        "doc", F.explode("trees").alias("tree"))
-    shared = entries.groupBy("tree").agg(F.count("*").alias("n_docs")).where("n_docs > 1")
-    entries = stored(entries.join(shared, "tree"), "tree-members")
-    # Trees of the same documents do the same work.
-    trees = entries.groupBy("tree", "n_docs").agg(F.sum(F.xxhash64("doc").cast("decimal(38,0)")).alias("docs")).groupBy(
-        "n_docs", "docs").agg(F.min("tree").alias("tree"))
-    entries = stored(entries.join(trees.select("tree"), "tree", "left_semi"), "tree-members")
-    sets = stored(_sets(docs.join(entries.select("doc").distinct(), "doc", "left_semi"), words), "shingle-sets")
-    found = stored(_candidates(entries.join(sets.select("doc", "n", "bits"), "doc"), percent), "similar-candidates")
-    near = stored(found.groupBy("doc").agg(F.min("tree").alias("first_tree")), "candidate-documents")
-
-    firsts = found.join(near, "doc").where("tree = first_tree").withColumn("group", F.col("doc"))
-    links = _links(firsts.join(sets, "doc"), percent)
-    groups = stored(connected_components(links), "first-components")
-    members = stored(found.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
-        "group", F.coalesce("component", "doc")), "tree-members")
-    apart = stored(members.groupBy("tree", "low", "high").agg(F.min("group").alias("a"), F.max("group").alias("b"))
-                   .where("a != b").drop("a", "b"), "open-trees")
-    links = links.union(_links(members.join(apart, ["tree", "low", "high"]).join(sets, "doc"), percent))
+        "doc", F.explode("buckets").alias("bucket"))
+    least = entries.groupBy("bucket").agg(F.min("doc").alias("b"))
+    trees = stored(connected_components(entries.join(least, "bucket").select(F.col("doc").alias("a"), "b")).select(
+        F.col("node").alias("doc"), F.col("component").alias("tree")), "signature-trees")
+    sets = stored(_sets(docs.join(trees.select("doc"), "doc", "left_semi"), words), "shingle-sets")
+    members = trees.join(trees.groupBy("tree").agg(F.count("*").alias("n_docs")), "tree")
+    found = stored(_candidates(members.join(sets.select("doc", "n", "bits"), "doc"), percent), "similar-candidates")
+    links = _links(found.join(sets, "doc"), percent)
 
     components = stored(connected_components(links), "similar-components")
     labelled = stored(same.join(components.withColumnRenamed("node", "least_doc"), "least_doc", "left").select(
