@@ -26,7 +26,7 @@ from orderyard.schemas import (
     PRODUCT_EXTRACT_FIELDS)
 from orderyard.sources import csv
 from orderyard.plans.normalize import PUBLIC_COLUMNS, public
-from orderyard.plans.pipeline import NormalizedLoad, load_counts, load_normalized
+from orderyard.plans.pipeline import NormalizedLoad, load_counts, load_in_batches, load_normalized
 from orderyard.sources.inputs import read_order_feed, read_return_feed, read_table
 from orderyard.sources.store import FileSystem, TableStore, shared_work_dir
 
@@ -699,11 +699,8 @@ def batched_load(spark: SparkSession, sf_dir: str) -> BatchedLoad:
     root = _run_root(spark, ("batches", sf_dir), "batches")
     feed, returns = read_order_feed(spark, sf_dir), read_return_feed(spark, sf_dir)
     cut = median_row_id(feed)
-    first = load_normalized(TableStore(spark, f"{root}/batch1"), feed.filter(F.col("row_id") <= cut),
-                            returns, DEFAULT_AS_OF)
-    second = load_normalized(TableStore(spark, f"{root}/batch2"), feed.filter(F.col("row_id") > cut),
-                             returns, INCREMENT_AS_OF, current=first.model)
-    return BatchedLoad(first, second)
+    batches = [(feed.filter(F.col("row_id") <= cut), DEFAULT_AS_OF), (feed.filter(F.col("row_id") > cut), INCREMENT_AS_OF)]
+    return BatchedLoad(*load_in_batches(spark, batches, returns, root))
 
 
 def upsert_order_lines_in_batches(spark: SparkSession, sf_dir: str) -> DataFrame:

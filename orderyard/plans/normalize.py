@@ -210,3 +210,19 @@ def dropped_rows(accepted: DataFrame, model: Model) -> DataFrame:
     """Accepted feed rows whose (order, product) reaches no order line."""
     lines = model.order_product.select("order_code", "product_code")
     return accepted.join(lines, ["order_code", "product_code"], "left_anti")
+
+
+def waiting_rows(accepted: DataFrame, model: Model) -> DataFrame:
+    """Accepted feed rows that a later batch can still complete.
+
+    They reach no order line, or their customer or sub-category is not known yet,
+    so that their order or product may hold the values of an older row.
+    """
+    lines = model.order_product.select("order_code", "product_code", F.lit(True).alias("_line"))
+    customers = model.customer.select("customer_code", F.lit(True).alias("_customer"))
+    subs = model.subcategory.select(F.col("subcategory_name").alias("sub_category"), F.lit(True).alias("_sub"))
+    placed = (accepted.join(lines, ["order_code", "product_code"], "left")
+              .join(customers, "customer_code", "left").join(subs, "sub_category", "left"))
+    waits = (F.col("_line").isNull() | F.col("_customer").isNull()
+             | (F.col("sub_category").isNotNull() & F.col("_sub").isNull()))
+    return placed.filter(waits).select(*accepted.columns)

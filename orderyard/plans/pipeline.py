@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderyard.operators.lookup import spread
 from orderyard.plans.feed import type_order_feed
-from orderyard.plans.normalize import MODEL_TABLES, Model, apply_batch, dropped_rows
+from orderyard.plans.normalize import MODEL_TABLES, Model, apply_batch, dropped_rows, waiting_rows
 from orderyard.sources.store import TableStore
 
 
@@ -49,16 +49,40 @@ def restartable(store: TableStore):
     return put
 
 
-def load_normalized(store: TableStore, feed: DataFrame, returns: DataFrame | None,
-                    as_of: str, current: Model | None = None) -> NormalizedLoad:
+def offered_rows(typed: DataFrame, waiting: DataFrame | None) -> DataFrame:
+    """A batch's accepted rows, and those of earlier batches that still wait."""
+    accepted = typed.filter(F.col("accepted"))
+    return accepted if waiting is None else accepted.unionByName(waiting)
+
+
+def load_normalized(store: TableStore, feed: DataFrame, returns: DataFrame | None, as_of: str,
+                    current: Model | None = None, waiting: DataFrame | None = None) -> NormalizedLoad:
     """Type, validate and upsert one feed (or batch) into the model under `store`."""
     typed = stage_feed(store, feed)
-    accepted = typed.filter(F.col("accepted"))
-    model = apply_batch(accepted, returns, current, as_of, restartable(store), stored=True)
-    dropped = store.write_once("dropped", lambda: dropped_rows(accepted, model))
+    offered = offered_rows(typed, waiting)
+    model = apply_batch(offered, returns, current, as_of, restartable(store), stored=True)
+    dropped = store.write_once("dropped", lambda: dropped_rows(offered, model))
     return NormalizedLoad(typed, model, dropped)
 
 
+def load_in_batches(spark: SparkSession, batches: list[tuple[DataFrame, str]], returns: DataFrame | None,
+                    root: str) -> list[NormalizedLoad]:
+    """Apply feeds one after the other, each with its batch time.
+
+    Rows that a batch could not place fully are offered again with the next one,
+    so the last model holds what one load of all rows would give.
+    """
+    loads, waiting = [], None
+    for n, (feed, as_of) in enumerate(batches, start=1):
+        store = TableStore(spark, f"{root}/batch{n}")
+        load = load_normalized(store, feed, returns, as_of, loads[-1].model if loads else None, waiting)
+        if n < len(batches):
+            offered = offered_rows(load.typed, waiting)
+            waiting = store.write_once("waiting", lambda: waiting_rows(offered, load.model))
+        loads.append(load)
+    return loads
+
+
 def load_counts(load: NormalizedLoad) -> DataFrame:
     """Rows per normalized table, plus rejected feed rows and dropped accepted rows."""
     parts = [load.model.table(t).agg(F.count(F.lit(1)).alias("row_count"))
