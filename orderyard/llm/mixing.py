@@ -74,7 +74,8 @@ def mix_sources(docs: DataFrame, seed: int = 17, key: str = "doc_id", text: str
         .withColumn("words_left", F.col("target") - F.col("whole") * F.col("source_size")), "source-targets")
     ranked = (
         rows.join(targets, rows["source"].eqNullSafe(targets["source"])).drop("source")
-        .withColumn("rank", F.col("u") / (1 - F.col("u")) / F.col("odds"))
+        # Sources that give whole copies only, or have no words, have no odds and draw nothing.
+        .withColumn("rank", F.col("u") / (1 - F.col("u")) / F.expr("nullif(odds, 0)"))
         .withColumn("slice", F.floor(F.col("u") * F.ceil(F.col("n_docs") / SLICE_ROWS))))
     # Slices follow the rank's order within a source, so whole slices are summed first.
     by_slice = Window.partitionBy("nth").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)

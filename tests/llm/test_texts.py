@@ -88,6 +88,17 @@ def test_mix_comes_near_its_targets_and_reruns_agree(spark):
     assert all(abs(words) < 40 for words in missing.values())
 
 
+def test_mix_with_a_source_at_its_limit_and_one_without_words(spark):
+    texts = [("a", "w w")] * 5 + [("b", "w " * (i % 9 + 1)) for i in range(200)] + [("c", "")] * 3
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id long, source string, text string")
+    rows = [(texts[r["doc_id"]][0], r) for r in mixing.mix_sources(docs).collect()]
+    assert len(rows) == len(texts)
+    assert {r["copies"] for source, r in rows if source == "a"} == {mixing.MAX_COPIES}
+    assert {r["copies"] for source, r in rows if source == "c"} == {0}
+    taken = sum(r["size"] * r["copies"] for source, r in rows if source == "b")
+    assert abs(taken - next(r["target"] for source, r in rows if source == "b")) < 9
+
+
 def test_pieces_join_to_the_ids_of_the_tokenizer_library(spark):
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]
