@@ -5,7 +5,7 @@ mentions of the same data often miss the pattern: a phone number without its
 country code, or the name of a mailbox alone. Every such mention is a node of a
 conditional random field, linked to its neighbour in the text and, by skip
 links, to mentions with the same characters. Messages are passed along these
-links until each mention has a label.
+links until each mention has a label; what a pattern found keeps its own.
 """
 
 from __future__ import annotations
@@ -30,9 +30,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile("[^0-9]")
 _MENTION = re.compile(r"\(?[0-9][0-9 ().-]*[0-9]|[A-Za-z0-9_%+-]+(?:\.[A-Za-z0-9_%+-]+)+")
 
-#: Log-potentials: a mention without a pattern on its own, one that a pattern found, equal labels of neighbours
-#: in the text, and equal labels of mentions with the same characters.
-PLAIN, PATTERN, NEIGHBOUR, SAME = 2.0, 12.0, 0.2, 5.0
+#: Log-potentials: a mention without a pattern on its own, equal labels of neighbours in the text, and equal labels
+#: of mentions with the same characters.
+PLAIN, NEIGHBOUR, SAME = 2.0, 0.2, 5.0
 ROUNDS = 10
 #: Digits that two numbers must share at their ends, and the shortest mailbox name, to count as the same data.
 SHARED_DIGITS, MAILBOX_CHARS = 7, 5
@@ -86,37 +86,47 @@ def _characters(text: str, kind: int | None) -> str | None:
 def label_mentions(found: list[int | None], same: list[str | None]) -> np.ndarray:
     """The label of each mention: 0 for none, else 1 + kind, by loopy message passing.
 
-    found: the kind that a pattern gave, if any. Mentions with the same
-    characters are linked in a row and to the first of them, not all in pairs.
+    found: the kind that a pattern gave, if any; it is the mention's label for
+    certain. Every other mention is linked to one with the same characters that
+    a pattern found: the last before it, or else the first after it. So however
+    often a mention is repeated, each repeat hears of the pattern directly.
     """
     n, labels = len(found), len(KINDS) + 1
+    fixed = np.array([kind is not None for kind in found], bool)
+    label = np.array([0 if kind is None else kind + 1 for kind in found], np.int64)
     own = np.zeros((n, labels))
-    for i, kind in enumerate(found):
-        own[i, 0 if kind is None else kind + 1] = PLAIN if kind is None else PATTERN
+    own[~fixed, 0] = PLAIN
     edges = [(i, i + 1, NEIGHBOUR) for i in range(n - 1)]
-    seen: dict[str, list[int]] = {}
+    first: dict[str | None, int] = {}
+    for i in np.flatnonzero(fixed):
+        first.setdefault(same[i], i)
+    last = dict(first)
     for i, name in enumerate(same):
-        if name is not None:
-            before = seen.setdefault(name, [])
-            edges += [(j, i, SAME) for j in {*before[:1], *before[-1:]}]
-            before.append(i)
+        if name is not None and name in last:
+            if fixed[i]:
+                last[name] = i
+            else:
+                edges.append((last[name], i, SAME))
     if not edges:
-        return own.argmax(axis=1)
+        return label
     a, b, weight = (np.array(x) for x in zip(*edges))
     source, target, weight = np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([weight, weight])
     back = np.roll(np.arange(len(source)), len(a))
     messages = np.zeros((len(source), labels))
+    certain = np.flatnonzero(fixed[source])
+    messages[certain, label[source[certain]]] = weight[certain]
+    open_ = np.flatnonzero(~fixed[source])
     for _ in range(ROUNDS):
         belief = own.copy()
         np.add.at(belief, target, messages)
-        rest = belief[source] - messages[back]
+        rest = belief[source[open_]] - messages[back[open_]]
         # Equal labels add the weight; all others pass what the sender believes of them together.
         total = np.logaddexp.reduce(rest, axis=1, keepdims=True)
-        new = np.logaddexp(total, rest + np.log(np.expm1(weight))[:, None])
-        messages = (messages + new - new.max(axis=1, keepdims=True)) / 2
+        new = np.logaddexp(total, rest + np.log(np.expm1(weight[open_]))[:, None])
+        messages[open_] = (messages[open_] + new - new.max(axis=1, keepdims=True)) / 2
     belief = own.copy()
     np.add.at(belief, target, messages)
-    return belief.argmax(axis=1)
+    return np.where(fixed, label, belief.argmax(axis=1))
 
 
 def personal_spans(text: str) -> list[tuple[str, int, int, bool]]:

@@ -204,6 +204,15 @@ def test_repeated_mentions_get_the_label_of_their_pattern():
                      ("email", "ann.45@mail.example.com", True), ("email", "ann.45", False)]
 
 
+def test_every_repeat_of_a_mention_is_found():
+    # An invented number, repeated without its country code.
+    full, plain = "+1 (457) 555-4685", "(457) 555-4685"
+    for before, after in ((0, 1), (0, 20), (1, 0), (30, 0), (40, 50), (0, 1000)):
+        text = ", ".join([plain] * before + [full] + [plain] * after)
+        found = [(kind, text[a:b], base) for kind, a, b, base in personal_data.personal_spans(text)]
+        assert found == [("phone", plain, False)] * before + [("phone", full, True)] + [("phone", plain, False)] * after
+
+
 def test_segments_match_the_recursive_definition():
     def best_first(scores, a, b):
         sums = [(sum(scores[i:j]), i - j, i, j) for i in range(a, b) for j in range(i + 1, b + 1)]
