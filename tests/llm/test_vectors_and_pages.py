@@ -5,6 +5,7 @@ import hashlib
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from orderyard.llm import vector_neighbours, web_archive
 from orderyard.llm.components import connected_components
@@ -37,6 +38,22 @@ def test_near_vectors_match_all_pairs(spark, monkeypatch):
         assert (got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True)
 
 
+def test_many_near_copies_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_neighbours, "LEAF_VECTORS", 60)
+    monkeypatch.setattr(vector_neighbours, "BLOCK", 100)
+    draw = np.random.default_rng(4)
+    vectors = draw.standard_normal((1200, 16))
+    vectors[::3] = vectors[0] + 0.02 * draw.standard_normal((400, 16))  # made-up near copies
+    points = spark.createDataFrame([(v.tolist(), i, 1) for i, v in enumerate(vectors)], "vector array<double>, point long, copies long")
+    tasks = vector_neighbours._tasks(points, 4).select("point", "task", F.size("leaves").alias("n")).toPandas()
+    assert tasks.groupby(tasks["task"].map(tuple)).size().max() <= 300
+    assert tasks.loc[tasks["point"] % 3 == 0, "n"].max() <= 12  # no cut runs through the copies again and again
+    got = {r["vec_id"]: r for r in vector_neighbours.near_vectors(points.select(F.col("point").alias("vec_id"), F.col("vector").alias("embedding"))).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert all(got[i]["n_links"] == near[i] >= 399 and got[i]["component_id"] == 0 for i in range(0, 1200, 3))
+
+
 def test_pages_come_back_from_their_archives(spark, monkeypatch):
     monkeypatch.setattr(web_archive, "RECORDS_PER_ARCHIVE", 3)
     # Deliberately awkward pages: record separators and a record's first line inside the payload, and broken URLs.
