@@ -1,9 +1,8 @@
-"""Token counts by a transducer compiled from a sentencepiece model.
+"""Token counts of a sentencepiece model, word by word.
 
 No piece of the model holds a space after another character, so the model works
-on each word with the spaces before it alone. The transducer has one transition
-per word, annotated with the number of tokens that the word emits; the model
-itself compiles a transition when its word first appears. A text is read in
+on each word with the spaces before it alone. The model counts a word's tokens
+when the word first appears, and the count is kept for the next time. A text is read in
 chunks that may be cut anywhere. Each chunk gives a map from the state before
 it, which is the unfinished word, to the state after it and the tokens emitted
 between; maps compose associatively, so chunks can be read in any grouping.
