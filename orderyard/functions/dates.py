@@ -40,9 +40,33 @@ def date_key(c) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
+MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August", "September", "October",
+          "November", "December"]
+WEEKDAYS = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
+
+
+# date_format() turns a day into a local time first, and in some time zones some
+# days never happened. The texts below come from the day's own parts instead.
+
 def iso_text(c) -> Column:
-    return F.date_format(as_col(c), "yyyy-MM-dd")
+    """A date as 'yyyy-MM-dd', whatever the session's time zone."""
+    return as_col(c).cast("date").cast("string")
 
 
 def stamp_text(c) -> Column:
-    return F.date_format(as_col(c), "yyyy-MM-dd HH:mm:ss")
+    """A timestamp_ntz as 'yyyy-MM-dd HH:mm:ss', whatever the session's time zone."""
+    return F.substring(as_col(c).cast("timestamp_ntz").cast("string"), 1, 19)
+
+
+def two_digits(number: Column) -> Column:
+    return F.lpad(number.cast("string"), 2, "0")
+
+
+def month_name(c) -> Column:
+    """The month in English."""
+    return F.element_at(F.array(*map(F.lit, MONTHS)), F.month(as_col(c)))
+
+
+def weekday_name(c) -> Column:
+    """The day of the week in English."""
+    return F.element_at(F.array(*map(F.lit, WEEKDAYS)), F.dayofweek(as_col(c)))

@@ -37,17 +37,17 @@ def new_run_root(spark: SparkSession, label: str) -> str:
     return f"{shared_work_dir(spark)}/orderyard/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def _run_root(spark: SparkSession, key: tuple, label: str) -> str:
-    """The run folder of a load; key is (kind, input folder, ...). Changed input files make a new load."""
-    full_key = (spark.sparkContext.applicationId, FileSystem(spark, key[1]).fingerprint(key[1])) + key
-    if full_key not in _RUNS:
-        _RUNS[full_key] = new_run_root(spark, label)
-    return _RUNS[full_key]
+def _run_root(spark: SparkSession, sf_dir: str, label: str, as_of: str | None = None) -> str:
+    """The run folder of a load of the tables in `sf_dir`. Changed input files make a new load."""
+    key = (spark.sparkContext.applicationId, sf_dir, FileSystem(spark, sf_dir).fingerprint(sf_dir), label, as_of)
+    if key not in _RUNS:
+        _RUNS[key] = new_run_root(spark, label)
+    return _RUNS[key]
 
 
 def normalized_load(spark: SparkSession, sf_dir: str, as_of: str = DEFAULT_AS_OF) -> NormalizedLoad:
     """The full normalized load of a folder's feeds, built once per session."""
-    root = _run_root(spark, ("normalized", sf_dir, as_of), "model")
+    root = _run_root(spark, sf_dir, "model", as_of)
     store = TableStore(spark, root)
     return load_normalized(store, read_order_feed(spark, sf_dir), read_return_feed(spark, sf_dir), as_of)
 
@@ -122,7 +122,7 @@ entity_record_counts = _report(reports.entity_record_counts)
 # --- changes -------------------------------------------------------------------------------
 
 def _change_store(spark: SparkSession, sf_dir: str, label: str) -> TableStore:
-    return TableStore(spark, _run_root(spark, ("changes", label, sf_dir), label))
+    return TableStore(spark, _run_root(spark, sf_dir, label))
 
 
 def _lines(load: NormalizedLoad) -> DataFrame:
@@ -199,7 +199,7 @@ def extract_increment(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _export_root(spark: SparkSession, sf_dir: str, label: str) -> str:
-    return _run_root(spark, ("export", label, sf_dir), label)
+    return _run_root(spark, sf_dir, f"export-{label}")
 
 
 def write_extract_files(spark: SparkSession, model, root: str, as_of: str = DEFAULT_AS_OF) -> dict:
@@ -242,7 +242,7 @@ def export_increment_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def build_dim_date(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The warehouse calendar; staged facts dated outside it are written to `undated_facts`."""
-    root = _run_root(spark, ("calendar", sf_dir), "calendar")
+    root = _run_root(spark, sf_dir, "calendar")
     store = TableStore(spark, root)
     calendar = store.write_once("dim_date", lambda: warehouse.build_dim_date(spark, DEFAULT_AS_OF))
 
@@ -308,7 +308,7 @@ def load_star(spark: SparkSession, store: TableStore, raw: dict, as_of: str,
 
 
 def star_from_extracts(spark: SparkSession, sf_dir: str, as_of: str = DEFAULT_AS_OF) -> WarehouseLoad:
-    root = _run_root(spark, ("star", sf_dir, as_of), "star")
+    root = _run_root(spark, sf_dir, "star", as_of)
     return load_star(spark, TableStore(spark, root), _scan_inputs(spark, sf_dir), as_of)
 
 
@@ -420,7 +420,7 @@ def refresh_star(spark: SparkSession, base: WarehouseLoad, increment: DataFrame,
 
 def star_after_increment(spark: SparkSession, sf_dir: str) -> IncrementLoad:
     base = star_from_extracts(spark, sf_dir)
-    root = _run_root(spark, ("increment", sf_dir), "increment")
+    root = _run_root(spark, sf_dir, "increment")
     return refresh_star(spark, base, read_table(spark, sf_dir, "fact_increment"), root, INCREMENT_AS_OF)
 
 
@@ -497,7 +497,7 @@ def star_from_feeds(spark: SparkSession, sf_dir: str, as_of: str = DEFAULT_AS_OF
     """Full load from the feeds to the star: normalize, write the four extract files,
     stage them, merge the dimensions and the fact, check keys, publish."""
     load = normalized_load(spark, sf_dir, as_of)
-    root = _run_root(spark, ("feed-star", sf_dir, as_of), "feed-star")
+    root = _run_root(spark, sf_dir, "feed-star", as_of)
     paths = write_extract_files(spark, load.model, f"{root}/extracts", as_of)
     raw = {
         "customer": csv.read_headerless_csv(spark, paths["customers"], CUSTOMER_EXTRACT_FIELDS),
@@ -696,7 +696,7 @@ class BatchedLoad:
 
 def batched_load(spark: SparkSession, sf_dir: str) -> BatchedLoad:
     """The feed applied as two successive upsert batches split at the median row id."""
-    root = _run_root(spark, ("batches", sf_dir), "batches")
+    root = _run_root(spark, sf_dir, "batches")
     feed, returns = read_order_feed(spark, sf_dir), read_return_feed(spark, sf_dir)
     cut = median_row_id(feed)
     batches = [(feed.filter(F.col("row_id") <= cut), DEFAULT_AS_OF), (feed.filter(F.col("row_id") > cut), INCREMENT_AS_OF)]
@@ -734,7 +734,7 @@ def restart_normalized_load(spark: SparkSession, sf_dir: str, stop_at: int = 5)
 # --- streams -------------------------------------------------------------------------------
 
 def _order_stream(spark: SparkSession, sf_dir: str):
-    root = _run_root(spark, ("stream-orders", sf_dir), "stream-orders")
+    root = _run_root(spark, sf_dir, "stream-orders")
     return feeds.stream_order_feed(spark, sf_dir, "order_feed.parquet", root, DEFAULT_AS_OF)
 
 
@@ -753,7 +753,7 @@ def stream_daily_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_return_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Order return flags kept from the return feed read as a stream."""
     orders = normalized_load(spark, sf_dir).model.order
-    root = _run_root(spark, ("stream-returns", sf_dir), "stream-returns")
+    root = _run_root(spark, sf_dir, "stream-returns")
     return feeds.stream_return_flags(spark, sf_dir, "return_feed.parquet", orders, root)
 
 
@@ -772,7 +772,7 @@ def fact_increment_handler(spark: SparkSession, base: WarehouseLoad, states: Epo
 def stream_fact_increment_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The star's fact after merging increment records read as a stream."""
     base = star_from_extracts(spark, sf_dir)
-    root = _run_root(spark, ("stream-increment", sf_dir), "stream-increment")
+    root = _run_root(spark, sf_dir, "stream-increment")
     states = EpochStates(spark, f"{root}/states")
     stream = file_stream(spark, sf_dir, "fact_increment.parquet", FACT_EXTRACT_SCHEMA)
     run_to_end(stream, fact_increment_handler(spark, base, states, INCREMENT_AS_OF), f"{root}/checkpoint")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderyard.functions.dates import date_key, stamp
+from orderyard.functions.dates import date_key, month_name, stamp, two_digits, weekday_name
 from orderyard.operators.upsert import check_unique, merge_type1, upsert_by_key
 from orderyard.schemas import FACT_COLUMNS, FACT_MERGE_UPDATES, FACT_PRIORITY_WIDTH
 from orderyard.sources.periods import PeriodTable
@@ -42,13 +42,13 @@ def build_dim_date(spark: SparkSession, as_of: str, start: str = CALENDAR_START,
             .select(F.date_add(F.lit(start).cast("date"), F.col("id").cast("int")).alias("full_date"))
             .select(
                 date_key(d).alias("date_id"), d,
-                F.date_format(d, "dd").alias("days"),
-                F.upper(F.date_format(d, "MMM")).alias("month_short"),
-                F.date_format(d, "MM").alias("month_num"),
-                F.date_format(d, "MMMM").alias("month_long"),
+                two_digits(F.dayofmonth(d)).alias("days"),
+                F.upper(F.substring(month_name(d), 1, 3)).alias("month_short"),
+                two_digits(F.month(d)).alias("month_num"),
+                month_name(d).alias("month_long"),
                 F.dayofweek(d).cast("string").alias("day_of_week_short"),
-                F.date_format(d, "EEEE").alias("day_of_week_long"),
-                F.date_format(d, "yyyy").alias("year"),
+                weekday_name(d).alias("day_of_week_long"),
+                F.year(d).cast("string").alias("year"),
                 F.concat(F.lit("Q"), F.quarter(d).cast("string")).alias("quarter"),
                 stamp(as_of).alias("tbl_last_dt")))
 

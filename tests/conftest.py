@@ -13,6 +13,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from orderyard.sources.store import shared_work_dir
+
 TABLES = ["order_feed", "return_feed", "customer_extract", "product_extract", "address_extract",
           "fact_extract", "fact_increment", "line_deletes"]
 
@@ -32,9 +34,7 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 
@@ -55,6 +55,6 @@ def duck(sf_dir):
 @pytest.fixture()
 def scratch(spark):
     """A fresh folder for tables a test writes, under the session's shared folder."""
-    base = spark.conf.get("spark.checkpoint.dir").replace("file:", "")
+    base = shared_work_dir(spark).replace("file:", "")
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix="run-", dir=base)

@@ -8,7 +8,7 @@ from orderyard import jobs
 from orderyard.functions.numbers import parse_decimal, parse_whole
 from orderyard.plans.warehouse import build_dim_date, facts_outside_calendar
 from orderyard.schemas import RETURN_FEED_SCHEMA
-from orderyard.sources.csv import reload_return_staging
+from orderyard.sources.csv import reload_return_staging, text_fields
 from orderyard.sources.store import FileSystem, TableStore
 from orderyard.streaming.epochs import file_stream, run_to_end
 
@@ -70,6 +70,23 @@ def test_calendar_text_and_facts_outside_it(spark):
     assert {r["order_code"] for r in facts_outside_calendar(facts, calendar).collect()} == {"early", "late"}
 
 
+def test_dates_read_the_same_in_every_time_zone(spark):
+    """Pacific/Apia had no 30 December 2011, and Pacific/Kwajalein no 21 August 1993."""
+    days = spark.sql("SELECT explode(array(DATE'2011-12-30', DATE'1993-08-21')) AS day")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    seen = []
+    try:
+        for zone in ("UTC", "Pacific/Apia", "Pacific/Kwajalein"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            calendar = build_dim_date(spark, "2024-01-01 00:00:00").where("date_id IN (20111230, 19930821)")
+            seen.append((sorted(map(tuple, calendar.drop("tbl_last_dt").collect())),
+                         [tuple(r) for r in text_fields(days).collect()]))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert seen[0] == seen[1] == seen[2]
+    assert seen[0][1] == [("2011-12-30",), ("1993-08-21",)]
+
+
 def test_fingerprint_changes_with_the_files(spark, scratch):
     files = FileSystem(spark, scratch)
     spark.range(3).write.parquet(f"{scratch}/t/a.parquet")
