@@ -211,11 +211,12 @@ def pack_by_patterns(docs: DataFrame, ranks_path: str, longest: int = MAX_LENGTH
         list(_slots(plan_sequences(histogram)).items()),
         "length long, slots array<struct<first: long, each: long, sequence: long, offset: long>>")
     earlier = Window.partitionBy("length").orderBy("partition").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select("partition", "length", F.coalesce(F.sum("pieces").over(earlier), F.lit(0)).alias("before")).join(
-        F.broadcast(slots), "length")  # a row per length
+    # Written, so that Spark knows its size and moves the token ids only if it is large.
+    before = stored(counts.select("partition", "length", F.coalesce(F.sum("pieces").over(earlier), F.lit(0)).alias("before")), "earlier-pieces")
     place = F.element_at(F.filter("slots", lambda s: s["first"] <= F.col("number")), -1)
     return (
-        pieces.join(before, ["partition", "length"]).withColumn("number", F.col("before") + F.col("nth")).withColumn("slot", place)
+        pieces.join(before, ["partition", "length"]).join(F.broadcast(slots), "length")  # a row per length
+        .withColumn("number", F.col("before") + F.col("nth")).withColumn("slot", place)
         .withColumn("inside", F.col("number") - F.col("slot.first"))
         .select(F.col("key").alias(key), "piece", "start", "length",
                 (F.col("slot.sequence") + F.expr("inside div slot.each")).alias("sequence_id"),
