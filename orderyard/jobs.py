@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderyard import DEFAULT_AS_OF, INCREMENT_AS_OF
-from orderyard.operators.lookup import spread
-from orderyard.plans import approx, changes, extracts, quality, reports, staging, warehouse
+from orderyard.plans import approx, changes, drift, extracts, quality, reports, staging, warehouse
 from orderyard.sources.periods import PeriodTable
 from orderyard.streaming import feeds
 from orderyard.streaming.epochs import EpochStates, file_stream, run_to_end
@@ -273,15 +272,19 @@ def _scan_inputs(spark: SparkSession, sf_dir: str) -> dict:
 
 
 def load_star(spark: SparkSession, store: TableStore, raw: dict, as_of: str,
-              on_write=None) -> WarehouseLoad:
-    """Stage the extracts, build the calendar, merge the dimensions and the fact into
-    empty targets, check foreign keys and publish the fact by order period. Every
-    table is published whole, and a rerun on the same root reuses what was published."""
+              current: warehouse.Star | None = None) -> WarehouseLoad:
+    """Stage the extracts, merge the dimensions and the fact into the current star (or
+    empty tables), check foreign keys and publish the fact by order period. Every
+    table is published whole, and a rerun on the same root reuses what was published.
+
+    Merged rows keep their ids. What the current star holds stays, unless an accepted
+    and resolved row overwrites it.
+    """
     staged = {
-        "customer": store.write_once("stg_customer", lambda: staging.scan_customer_extract(raw["customer"])),
-        "product": store.write_once("stg_product", lambda: staging.scan_product_extract(raw["product"])),
-        "address": store.write_once("stg_address", lambda: staging.scan_address_extract(raw["address"])),
-        "fact": store.write_once("fact_staging", lambda: staging.stage_facts(spread(raw["fact"]))),
+        "customer": staging.stage_once(store, "stg_customer", lambda: staging.scan_customer_extract(raw["customer"])),
+        "product": staging.stage_once(store, "stg_product", lambda: staging.scan_product_extract(raw["product"])),
+        "address": staging.stage_once(store, "stg_address", lambda: staging.scan_address_extract(raw["address"])),
+        "fact": staging.replace_fact_staging(store, store, raw["fact"]),
     }
     dims = {}
     for key, name, cols, required in (
@@ -291,18 +294,22 @@ def load_star(spark: SparkSession, store: TableStore, raw: dict, as_of: str,
             ("address", "dim_ship_address", warehouse.DIM_ADDRESS, warehouse.ADDRESS_MATCH)):
         source, rejected = warehouse.dimension_source(staged[key], cols, required, as_of)
         store.write_once(f"{name}_rejects", lambda r=rejected: r)
-        dims[name] = store.write_once(name, lambda s=source, c=cols, n=name: warehouse.merge_dimension(
-            None, s, c[0], c, n))
-    calendar = store.write_once("dim_date", lambda: warehouse.build_dim_date(spark, as_of))
+        before = None if current is None else getattr(current, name)
+        dims[name] = store.write_once(name, lambda b=before, s=source, c=cols, n=name: warehouse.merge_dimension(
+            b, s, c[0], c, n))
+    calendar = current.dim_date if current else store.write_once("dim_date", lambda: warehouse.build_dim_date(spark, as_of))
     resolved = store.write_once("fact_resolved", lambda: warehouse.resolve_fact_keys(
         staged["fact"].filter(F.col("accepted")), dims["dim_customer"], dims["dim_product"],
         dims["dim_ship_address"]))
     store.write_once("fact_unresolved", lambda: resolved.filter(~F.col("resolved")))
     source, rejected = warehouse.fact_source(resolved, as_of)
     store.write_once("fact_rejects", lambda: rejected)
-    table = PeriodTable(spark, f"{store.root}/fact_order_line", on_write=on_write)
-    if table.manifest() is None:
-        warehouse.publish_fact(table, warehouse.merge_fact(None, source), calendar, None)
+    table = PeriodTable(spark, f"{store.root}/fact_order_line", base=current.fact if current else None)
+    if not table.is_published():
+        if current is None:
+            warehouse.publish_fact(table, warehouse.merge_fact(None, source), calendar, None)
+        else:
+            warehouse.refresh_periods(table, source, calendar)
     star = warehouse.Star(dims["dim_customer"], dims["dim_product"], dims["dim_ship_address"], calendar, table)
     return WarehouseLoad(store, staged, star)
 
@@ -398,12 +405,12 @@ class IncrementLoad:
 
 def refresh_star(spark: SparkSession, base: WarehouseLoad, increment: DataFrame, root: str,
                  as_of: str, on_write=None, start: PeriodTable | None = None) -> IncrementLoad:
-    """Restage the increment (replacing fact staging), resolve it against the star's
+    """Replace the warehouse's fact staging with the increment, resolve it against the star's
     dimensions and merge it into the fact, rewriting only the periods it touches.
     Every step publishes whole; a rerun on the same root resumes or redoes the
     unfinished step and ends with the same fact."""
     store = TableStore(spark, root, on_write)
-    staged = store.write_once("fact_staging", lambda: staging.stage_facts(spread(increment)))
+    staged = staging.replace_fact_staging(base.store, store, increment)
     star = base.star
     resolved = store.write_once("fact_resolved", lambda: warehouse.resolve_fact_keys(
         staged.filter(F.col("accepted")), star.dim_customer, star.dim_product, star.dim_ship_address))
@@ -496,16 +503,21 @@ def star_sales_by_category_year(spark: SparkSession, sf_dir: str) -> DataFrame:
 def star_from_feeds(spark: SparkSession, sf_dir: str, as_of: str = DEFAULT_AS_OF) -> WarehouseLoad:
     """Full load from the feeds to the star: normalize, write the four extract files,
     stage them, merge the dimensions and the fact, check keys, publish."""
-    load = normalized_load(spark, sf_dir, as_of)
     root = _run_root(spark, sf_dir, "feed-star", as_of)
-    paths = write_extract_files(spark, load.model, f"{root}/extracts", as_of)
+    return star_from_model(spark, normalized_load(spark, sf_dir, as_of).model, root, as_of)
+
+
+def star_from_model(spark: SparkSession, model, root: str, as_of: str,
+                    current: warehouse.Star | None = None) -> WarehouseLoad:
+    """Write the model's four extract files, stage them and merge them into the current star, if any."""
+    paths = write_extract_files(spark, model, f"{root}/extracts", as_of)
     raw = {
         "customer": csv.read_headerless_csv(spark, paths["customers"], CUSTOMER_EXTRACT_FIELDS),
         "product": csv.read_headerless_csv(spark, paths["products"], PRODUCT_EXTRACT_FIELDS),
         "address": csv.read_headerless_csv(spark, paths["addresses"], ADDRESS_EXTRACT_FIELDS),
         "fact": csv.read_headerless_csv(spark, paths["order_lines"], FACT_EXTRACT_FIELDS),
     }
-    return load_star(spark, TableStore(spark, f"{root}/star"), raw, as_of)
+    return load_star(spark, TableStore(spark, f"{root}/star"), raw, as_of, current)
 
 
 def build_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -513,6 +525,47 @@ def build_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
     return star_from_feeds(spark, sf_dir).star.fact_rows()
 
 
+def star_after_deliveries(spark: SparkSession, sf_dir: str) -> tuple[WarehouseLoad, WarehouseLoad]:
+    """The star after the first half of the feed's row numbers, and after the rest has gone through the model into it."""
+    root = _run_root(spark, sf_dir, "deliveries")
+    feed, returns = read_order_feed(spark, sf_dir), read_return_feed(spark, sf_dir)
+    ends = feed.agg(F.min("row_id").alias("first"), F.max("row_id").alias("last")).first()
+    cut = ((ends["first"] or 0) + (ends["last"] or 0)) // 2
+    times = [DEFAULT_AS_OF, INCREMENT_AS_OF]
+    loads = load_in_batches(spark, [(feed.filter(F.col("row_id") <= cut), times[0]), (feed.filter(F.col("row_id") > cut), times[1])],
+                            returns, f"{root}/model")
+    first = star_from_model(spark, loads[0].model, f"{root}/first", times[0])
+    return first, star_from_model(spark, loads[1].model, f"{root}/second", times[1], first.star)
+
+
+def load_next_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every fact after a second feed delivery, with the names its dimensions now hold and the delivery that brought it."""
+    first, second = star_after_deliveries(spark, sf_dir)
+    return warehouse.facts_by_delivery(second.star, int(first.star.fact.manifest()["max_fact_id"]))
+
+
+def _corrected_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The model's lines after the shipping-cost uplift and the deletes, neither of which reaches the star by itself."""
+    return changes.delete_order_lines(_adjusted(spark, sf_dir), read_table(spark, sf_dir, "line_deletes"))
+
+
+def find_star_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Order lines on which the star and the corrected model disagree, and by how much."""
+    star = star_from_feeds(spark, sf_dir).star
+    return drift.compare(drift.coded_facts(star.fact.read(), star.dim_product), _corrected_lines(spark, sf_dir))
+
+
+def repair_star(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The star's fact brought in line with the corrected model, only the periods that change written anew."""
+    star = star_from_feeds(spark, sf_dir).star
+    store = TableStore(spark, _run_root(spark, sf_dir, "repair"))
+    lines = store.write_once("corrected_lines", lambda: _corrected_lines(spark, sf_dir))
+    table = PeriodTable(spark, f"{store.root}/fact_order_line", base=star.fact)
+    if not table.is_published():
+        drift.repair(table, lines, star.dim_product, star.dim_date, INCREMENT_AS_OF)
+    return table.read().select(*warehouse.FACT_COLUMNS)
+
+
 def reconcile_model_to_star(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Line count and measure totals of the normalized lines against the star's fact."""
     lines = normalized_load(spark, sf_dir).model.order_product

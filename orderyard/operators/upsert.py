@@ -61,18 +61,22 @@ def upsert_by_key(cur: DataFrame | None, src: DataFrame, keys: list[str], as_of:
         return with_ids(src, start_id or 0)
 
     s = _prefixed(src, "_s_").withColumn("_s_present", F.lit(True))
+    cur = cur.withColumn("_present", F.lit(True))
     cond = _key_condition(cur, s, keys, ["_s_" + k for k in keys], null_safe)
-    joined = cur.join(s, cond, "left")
-    matched = F.col("_s_present").isNotNull()
+    # Without ids, one join gives new rows too; with them, new rows are numbered apart.
+    joined = cur.join(s, cond, "left" if id_col else "full_outer")
+    matched, is_new = F.col("_s_present").isNotNull(), F.col("_present").isNull()
     take_src = matched
     if order_col:
-        take_src = matched & (F.col("_s_" + order_col) >= F.col(order_col))
+        take_src = matched & (is_new | (F.col("_s_" + order_col) >= F.col(order_col)))
     chosen = update_cols + ([order_col] if order_col else [])
     existing = joined.select(
-        *[F.col(c) for c in ids + keys + insert_cols],
+        *ids, *[F.when(is_new, F.col("_s_" + c)).otherwise(F.col(c)).alias(c) for c in keys + insert_cols],
         *[F.when(take_src, F.col("_s_" + u)).otherwise(F.col(u)).alias(u) for u in chosen],
         *([F.when(matched, stamped).otherwise(F.col("tbl_last_dt")).alias("tbl_last_dt")] if restamp else []),
     )
+    if not id_col:
+        return existing.select(*carried, *tail)
     new_rows = src.join(cur, _key_condition(src, cur, keys, keys, null_safe), "left_anti")
     start = start_id if start_id is not None else (max_id(cur, id_col) if id_col else 0)
     return existing.select(*ids, *carried, *tail).unionByName(with_ids(new_rows, start))

@@ -7,16 +7,20 @@ of bad rows is tolerated and accepted plus rejected always equals the input.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderyard.functions.dates import parse_iso_date, parse_stamp
 from orderyard.functions.numbers import parse_decimal, parse_signed_long, parse_whole
 from orderyard.functions.text import blank_to_null, is_blank, too_wide
+from orderyard.operators.lookup import spread
 from orderyard.schemas import (
     ADDRESS_EXTRACT_FIELDS, ADDRESS_WIDTHS, CUSTOMER_EXTRACT_FIELDS, CUSTOMER_WIDTHS,
     FACT_EXTRACT_FIELDS, FACT_STAGING_DEFAULT_WIDTH, FACT_STAGING_WIDTHS, PRODUCT_EXTRACT_FIELDS,
     PRODUCT_WIDTHS)
+from orderyard.sources.store import TableStore
 
 
 def by_position(raw: DataFrame, names: list[str]) -> DataFrame:
@@ -105,3 +109,37 @@ def stage_facts(raw: DataFrame) -> DataFrame:
                for c in _FACT_TEXT]
     values = flagged.withColumn("_reasons", _reason(checks))
     return _finish(values, ["order_code", "product_code"], FACT_STAGING_COLUMNS)
+
+
+def _set_apart(store: TableStore, name: str, typed: DataFrame) -> None:
+    """Replace a staging table with the accepted rows, and its table of rejects with the others."""
+    store.write(f"{name}_rejects", typed.filter(~F.col("accepted")).drop("accepted"))
+    store.write(name, typed.filter(F.col("accepted")).drop("accepted", "reject_reason"))
+
+
+def _both(accepted: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Staged rows and rejects together, told apart by `accepted`; a filter on it reads one table only."""
+    return accepted.withColumns({"accepted": F.lit(True), "reject_reason": F.lit(None).cast("string")}).unionByName(
+        rejects.withColumn("accepted", F.lit(False)))
+
+
+def stage_once(store: TableStore, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A typed extract, staged under `name` with its rejects in a table of their own; staged before, it is reused."""
+    if not store.has(name):
+        _set_apart(store, name, build())
+    return _both(store.read(name), store.read(f"{name}_rejects"))
+
+
+def replace_fact_staging(warehouse: TableStore, load: TableStore, raw: DataFrame) -> DataFrame:
+    """Type fact records into the warehouse's fact staging, which then holds only their accepted rows.
+
+    `load` notes which state of the staging tables belongs to it. So a load that is
+    started again goes on with what it staged, even if another has replaced it since.
+    """
+    if not load.has("staged_facts"):
+        _set_apart(warehouse, "fact_staging", stage_facts(spread(raw)))
+        paths = [(warehouse.published("fact_staging"), warehouse.published("fact_staging_rejects"))]
+        load.write("staged_facts", warehouse.spark.createDataFrame(paths, "accepted string, rejects string"))
+    at = load.read("staged_facts").first()
+    read = warehouse.spark.read.parquet
+    return _both(read(at["accepted"]), read(at["rejects"]))

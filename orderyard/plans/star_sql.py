@@ -266,3 +266,74 @@ QUARANTINE_COUNTS = _with_model_and_star(
                              ("address_extract", "address_extract", "stg_address"),
                              ("fact_extract", "fact_extract", "fact_staging"),
                              ("fact_increment", "fact_increment", "inc_staging")]))
+
+
+# --- the star against the corrected model, and after a second delivery --------------------
+
+def _corrected() -> str:
+    from orderyard.plans import model_sql as m
+    cost = "CASE WHEN s.order_id IS NULL THEN l.shipping_cost ELSE CAST(round(l.shipping_cost * 1.10, 2) AS DECIMAL(12,2)) END"
+    return (f"{m._SLICE}, corrected AS (SELECT l.order_code, l.product_code, l.quantity, l.discount, l.sales, l.profit, "
+            f"{cost} AS shipping_cost FROM order_product l LEFT JOIN slice s ON s.order_id = l.order_id "
+            "WHERE NOT EXISTS (SELECT 1 FROM line_deletes d WHERE d.order_id = l.order_code AND d.product_id = l.product_code)), "
+            "coded AS (SELECT f.*, p.product_code FROM w_fact f JOIN w_dim_product p ON p.product_id = f.product_id)")
+
+
+_SAME = " AND ".join(f"f.{c} IS NOT DISTINCT FROM l.{c}" for c in ("quantity", "discount", "sales", "profit", "shipping_cost"))
+
+STAR_DRIFT = (
+    f"WITH {FEED_STAR_CTES}, {_corrected()} SELECT coalesce(l.order_code, f.order_code) AS order_code, "
+    "coalesce(l.product_code, f.product_code) AS product_code, CASE WHEN f.order_code IS NULL THEN 'only_in_model' "
+    "WHEN l.order_code IS NULL THEN 'only_in_star' ELSE 'changed' END AS status, "
+    "CAST(coalesce(l.sales, 0) - coalesce(f.sales, 0) AS DECIMAL(13,2)) AS sales_difference, "
+    "CAST(coalesce(l.shipping_cost, 0) - coalesce(f.shipping_cost, 0) AS DECIMAL(13,2)) AS shipping_cost_difference "
+    "FROM coded f FULL JOIN corrected l ON l.order_code = f.order_code AND l.product_code = f.product_code "
+    f"WHERE f.order_code IS NULL OR l.order_code IS NULL OR NOT ({_SAME})")
+
+REPAIRED_FACT = (
+    f"WITH {FEED_STAR_CTES}, {_corrected()} SELECT f.fact_id, f.order_code, f.order_priority, f.ship_mode, f.order_date_id, "
+    "f.ship_date_id, f.customer_id, f.product_id, f.address_id, l.quantity, l.discount, l.sales, l.profit, l.shipping_cost, "
+    f"f.returned_flag, CASE WHEN {_SAME} THEN f.tbl_last_dt ELSE {_INC_AS_OF} END AS tbl_last_dt "
+    "FROM coded f JOIN corrected l ON l.order_code = f.order_code AND l.product_code = f.product_code")
+
+
+def _after_deliveries() -> str:
+    """Delivery 1 builds a star of its own; rows of the whole feed's star overwrite it, matched by code."""
+    half = "SELECT * FROM main.order_feed WHERE row_id <= (SELECT (min(row_id) + max(row_id)) // 2 FROM main.order_feed)"
+    first = f"WITH order_feed AS ({half}), {FEED_STAR_CTES} SELECT"
+    place = " AND ".join(f"a.{c} = s.{c}" for c in ("region", "country", "state", "city", "market"))
+    values = ("order_date_id, ship_date_id, customer_code, region, city, order_priority, ship_mode, quantity, discount, sales, "
+              "profit, shipping_cost, returned_flag")
+    number = "CAST(year(s.{0}) * 10000 + month(s.{0}) * 100 + day(s.{0}) AS INTEGER) AS {0}_id"
+    return ", ".join([
+        FEED_STAR_CTES,
+        f"first_customer AS ({first} customer_code, customer_name FROM w_dim_customer)",
+        f"first_product AS ({first} product_code, product_name FROM w_dim_product)",
+        f"first_place AS ({first} region, country, state, city, market, postal_code FROM w_dim_ship_address)",
+        f"first_fact AS ({first} f.*, p.product_code, c.customer_code, a.region, a.city FROM w_fact f "
+        "JOIN w_dim_product p USING (product_id) JOIN w_dim_customer c USING (customer_id) "
+        "JOIN w_dim_ship_address a USING (address_id))",
+        "now_customer AS (SELECT customer_code, customer_name FROM w_dim_customer UNION ALL SELECT * FROM first_customer "
+        "WHERE customer_code NOT IN (SELECT customer_code FROM w_dim_customer))",
+        "now_product AS (SELECT product_code, product_name FROM w_dim_product UNION ALL SELECT * FROM first_product "
+        "WHERE product_code NOT IN (SELECT product_code FROM w_dim_product))",
+        "now_place AS (SELECT region, country, state, city, market, postal_code FROM w_dim_ship_address "
+        "UNION SELECT * FROM first_place)",
+        f"brought AS (SELECT s.order_code, s.product_code, {number.format('order_date')}, {number.format('ship_date')}, "
+        "s.customer_code, s.region, s.city, s.order_priority, s.ship_mode, s.quantity, s.discount, s.sales, s.profit, "
+        "s.shipping_cost, s.returned_flag FROM w_fact_staging s WHERE s.accepted AND s.order_date IS NOT NULL "
+        "AND coalesce(length(s.order_priority) <= 10, true) AND s.customer_code IN (SELECT customer_code FROM now_customer) "
+        "AND s.product_code IN (SELECT product_code FROM now_product) AND EXISTS (SELECT 1 FROM now_place a "
+        f"WHERE {place} AND a.postal_code IS NOT DISTINCT FROM s.postal_code))",
+        f"now_fact AS (SELECT order_code, product_code, {values} FROM brought UNION ALL "
+        f"SELECT order_code, product_code, {values} FROM first_fact f WHERE NOT EXISTS (SELECT 1 FROM brought b "
+        "WHERE b.order_code = f.order_code AND b.product_code = f.product_code))",
+    ])
+
+
+FACTS_AFTER_NEXT_DELIVERY = (
+    f"WITH {_after_deliveries()} SELECT n.order_code, n.product_code, CASE WHEN EXISTS (SELECT 1 FROM first_fact f "
+    "WHERE f.order_code = n.order_code AND f.product_code = n.product_code) THEN 1 ELSE 2 END AS inserted_by, "
+    "n.order_date_id, n.ship_date_id, n.customer_code, c.customer_name, p.product_name, n.region, n.city, n.order_priority, "
+    "n.ship_mode, n.quantity, n.discount, n.sales, n.profit, n.shipping_cost, n.returned_flag FROM now_fact n "
+    "JOIN now_customer c ON c.customer_code = n.customer_code JOIN now_product p ON p.product_code = n.product_code")

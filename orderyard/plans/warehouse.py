@@ -159,6 +159,18 @@ class Star:
         return self.fact.read().select(*FACT_COLUMNS)
 
 
+def facts_by_delivery(star: Star, first_delivery: int) -> DataFrame:
+    """Facts with codes, names and places from their dimensions; ids up to `first_delivery` came with the first one."""
+    customers = star.dim_customer.select("customer_id", "customer_code", "customer_name")
+    products = star.dim_product.select("product_id", "product_code", "product_name")
+    places = star.dim_ship_address.select("address_id", "region", "city")
+    facts = star.fact.read().withColumn("inserted_by", F.when(F.col("fact_id") <= first_delivery, 1).otherwise(2))
+    return facts.join(customers, "customer_id").join(products, "product_id").join(places, "address_id").select(
+        "order_code", "product_code", "inserted_by", "order_date_id", "ship_date_id", "customer_code", "customer_name",
+        "product_name", "region", "city", "order_priority", "ship_mode", "quantity", "discount", "sales", "profit",
+        "shipping_cost", "returned_flag")
+
+
 def publish_fact(table: PeriodTable, fact_rows: DataFrame, calendar: DataFrame,
                  rewritten: list[str] | None) -> None:
     """Write the rows of the rewritten periods (or all), check keys on the written

@@ -61,6 +61,10 @@ class PeriodTable:
     def _numbers(self, pattern) -> list[int]:
         return sorted(int(m.group(1)) for m in (pattern.match(n) for n in self.fs.list_names(self.root)) if m)
 
+    def is_published(self) -> bool:
+        """Whether this table has a state of its own, not only its base's."""
+        return bool(self._numbers(_MANIFEST))
+
     def manifest(self) -> dict | None:
         numbers = self._numbers(_MANIFEST)
         if not numbers:
