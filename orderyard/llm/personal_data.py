@@ -28,7 +28,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile("[^0-9]")
-_MENTION = re.compile(r"\(?[0-9][0-9 ().-]*[0-9]|[A-Za-z0-9_%+-]+(?:\.[A-Za-z0-9_%+-]+)+")
+#: A name with dots starts where no name's character stands before it, so that a long run of letters is read once.
+_MENTION = re.compile(r"\(?[0-9][0-9 ().-]*[0-9]|(?<![A-Za-z0-9_%+-])[A-Za-z0-9_%+-]++(?:\.[A-Za-z0-9_%+-]++)+")
 
 #: Log-potentials: a mention without a pattern on its own, equal labels of neighbours in the text, and equal labels
 #: of mentions with the same characters.
@@ -61,7 +62,8 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind's number, end) of everything that a pattern finds, in order."""
     spans = [(a, 0, b) for a, b in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             spans.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         digits = _NOT_DIGIT.sub("", m[0])

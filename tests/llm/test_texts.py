@@ -250,3 +250,10 @@ def test_toxicity_finds_held_out_texts(spark):
     exact_dedup.exact_duplicates, sharding.balanced_shards, mixing.mix_sources, ngram_join.similar_documents])
 def test_an_empty_table_gives_no_rows(spark, operator):
     assert operator(documents(spark).limit(0)).count() == 0
+
+
+def test_long_runs_cost_no_more_than_their_length():
+    """A megabyte of letters, and an address part of thousands of zeros; the address is made up."""
+    zeros = "0" * 5000 + "1.2.3.4"
+    found = personal_data.personal_spans(f"jo.doe@mail.example {zeros} " + "a" * 1_000_000 + " jo.doe")
+    assert [(kind, end - start) for kind, start, end, _ in found] == [("email", 19), ("ip", len(zeros)), ("email", 6)]
