@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderyard import DEFAULT_AS_OF, INCREMENT_AS_OF
-from orderyard.plans import approx, changes, drift, extracts, quality, reports, staging, warehouse
+from orderyard.plans import approx, behaviour, changes, completion, drift, extracts, quality, reports, staging, values, warehouse
 from orderyard.sources.periods import PeriodTable
 from orderyard.streaming import feeds
 from orderyard.streaming.epochs import EpochStates, file_stream, run_to_end
 from orderyard.schemas import (
-    ADDRESS_EXTRACT_FIELDS, CUSTOMER_EXTRACT_FIELDS, FACT_EXTRACT_FIELDS, FACT_EXTRACT_SCHEMA, MEASURES,
-    PRODUCT_EXTRACT_FIELDS)
+    ADDRESS_EXTRACT_FIELDS, ADDRESS_WIDTHS, CUSTOMER_EXTRACT_FIELDS, CUSTOMER_WIDTHS, FACT_EXTRACT_FIELDS,
+    FACT_EXTRACT_SCHEMA, MEASURES, PRODUCT_EXTRACT_FIELDS, PRODUCT_WIDTHS)
 from orderyard.sources import csv
 from orderyard.plans.normalize import PUBLIC_COLUMNS, public
 from orderyard.plans.pipeline import NormalizedLoad, load_counts, load_in_batches, load_normalized
@@ -116,6 +116,26 @@ orders_by_priority = _report(reports.orders_by_priority)
 monthly_sales_by_market = _report(reports.monthly_sales_by_market)
 returned_sales_by_category = _report(reports.returned_sales_by_category)
 entity_record_counts = _report(reports.entity_record_counts)
+customer_retention = _report(behaviour.customer_retention)
+subcategories_bought_together = _report(behaviour.subcategories_bought_together)
+score_customers = _report(behaviour.score_customers)
+shipping_times = _report(behaviour.shipping_times)
+
+
+def reject_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rejected feed rows per column and reason."""
+    return values.reject_summary(read_order_feed(spark, sf_dir))
+
+
+def find_overruled_values(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Feed values that the model drops because another row overrules them, per table and column."""
+    load = normalized_load(spark, sf_dir)
+    return values.find_overruled_values(load.accepted, load.model)
+
+
+def find_price_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Order lines priced far from what their product usually costs."""
+    return values.find_price_outliers(normalized_load(spark, sf_dir).model.order_product)
 
 
 # --- changes -------------------------------------------------------------------------------
@@ -288,9 +308,8 @@ def load_star(spark: SparkSession, store: TableStore, raw: dict, as_of: str,
     }
     dims = {}
     for key, name, cols, required in (
-            ("customer", "dim_customer", warehouse.DIM_CUSTOMER, ["customer_code", "customer_name", "segment_name"]),
-            ("product", "dim_product", warehouse.DIM_PRODUCT,
-             ["product_code", "product_name", "subcategory_name", "category_name"]),
+            ("customer", "dim_customer", warehouse.DIM_CUSTOMER, warehouse.REQUIRED_CUSTOMER),
+            ("product", "dim_product", warehouse.DIM_PRODUCT, warehouse.REQUIRED_PRODUCT),
             ("address", "dim_ship_address", warehouse.DIM_ADDRESS, warehouse.ADDRESS_MATCH)):
         source, rejected = warehouse.dimension_source(staged[key], cols, required, as_of)
         store.write_once(f"{name}_rejects", lambda r=rejected: r)
@@ -498,6 +517,42 @@ def star_sales_by_category_year(spark: SparkSession, sf_dir: str) -> DataFrame:
             .orderBy("category_name", "year"))
 
 
+def star_sales_by_market_quarter(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines, units, sales, profit and cost per ship market and calendar quarter of the refreshed star."""
+    star = star_from_extracts(spark, sf_dir).star
+    return warehouse.sales_by_market_quarter(star_after_increment(spark, sf_dir).fact.read(), star.dim_ship_address, star.dim_date)
+
+
+def missing_dimension_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Customers, products and addresses that staged facts name but the star lacks."""
+    return completion.missing_dimension_keys(star_from_extracts(spark, sf_dir).store.read("fact_resolved"), _scan_inputs(spark, sf_dir))
+
+
+def retry_unresolved_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fact after the model supplied missing dimension rows and the facts waiting for them were loaded."""
+    base, model = star_from_extracts(spark, sf_dir), normalized_load(spark, sf_dir).model
+    star, store = base.star, TableStore(spark, _run_root(spark, sf_dir, "retry"))
+    dims = {}
+    for name, offered, key, required, widths in (
+            ("dim_customer", extracts.extract_customers, ["customer_code"], warehouse.REQUIRED_CUSTOMER, CUSTOMER_WIDTHS),
+            ("dim_product", extracts.extract_products, ["product_code"], warehouse.REQUIRED_PRODUCT, PRODUCT_WIDTHS),
+            ("dim_ship_address", extracts.extract_addresses, completion.ADDRESS_KEY, warehouse.ADDRESS_MATCH, ADDRESS_WIDTHS)):
+        dims[name] = store.write_once(name, lambda n=name, o=offered, k=key, r=required, w=widths: completion.complete_dimension(
+            getattr(star, n), o(model, INCREMENT_AS_OF), k, r, w))
+    waiting = base.store.read("fact_unresolved").select(*staging.FACT_STAGING_COLUMNS)
+    resolved = store.write_once("fact_resolved", lambda: warehouse.resolve_fact_keys(waiting, *dims.values()))
+    store.write_once("fact_unresolved", lambda: resolved.filter(~F.col("resolved")))
+    source, rejected = warehouse.fact_source(resolved, INCREMENT_AS_OF)
+    store.write_once("fact_rejects", lambda: rejected)
+    table = PeriodTable(spark, f"{store.root}/fact_order_line", base=star.fact)
+    if not table.is_published():
+        warehouse.refresh_periods(table, source, star.dim_date)
+    facts = warehouse.facts_by_delivery(warehouse.Star(*dims.values(), star.dim_date, table), int(star.fact.manifest()["max_fact_id"]))
+    return facts.withColumn("retried", F.col("inserted_by") == 2).select(
+        "order_code", "product_code", "customer_code", "customer_name", "product_name", "region", "city", "order_date_id",
+        "ship_date_id", "quantity", "discount", "sales", "profit", "shipping_cost", "returned_flag", "retried")
+
+
 # --- star warehouse from the flat feeds ----------------------------------------------------
 
 def star_from_feeds(spark: SparkSession, sf_dir: str, as_of: str = DEFAULT_AS_OF) -> WarehouseLoad:

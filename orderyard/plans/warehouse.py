@@ -26,6 +26,9 @@ DIM_CUSTOMER = ["customer_id", "customer_code", "customer_name", "segment_name",
 DIM_PRODUCT = ["product_id", "product_code", "product_name", "subcategory_name", "category_name",
                "tbl_last_dt"]
 DIM_ADDRESS = ["address_id", "region", "country", "state", "city", "postal_code", "market", "tbl_last_dt"]
+# Texts that a dimension row must have.
+REQUIRED_CUSTOMER = ["customer_code", "customer_name", "segment_name"]
+REQUIRED_PRODUCT = ["product_code", "product_name", "subcategory_name", "category_name"]
 ADDRESS_MATCH = ["region", "country", "state", "city", "market"]
 
 
@@ -171,6 +174,15 @@ def facts_by_delivery(star: Star, first_delivery: int) -> DataFrame:
         "shipping_cost", "returned_flag")
 
 
+def sales_by_market_quarter(fact: DataFrame, dim_address: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Totals per ship market and calendar quarter of the order date, summed per address and day before the names join."""
+    sums = [F.sum("quantity").alias("quantity"), *[F.sum(m).cast("decimal(22,2)").alias(m) for m in ("sales", "profit", "shipping_cost")]]
+    daily = fact.groupBy("address_id", "order_date_id").agg(F.count(F.lit(1)).alias("line_count"), *sums)
+    days = calendar.select(F.col("date_id").alias("order_date_id"), "year", "quarter")
+    return (daily.join(days, "order_date_id").join(dim_address.select("address_id", "market"), "address_id")
+            .groupBy("market", "year", "quarter").agg(F.sum("line_count").alias("line_count"), *sums))
+
+
 def publish_fact(table: PeriodTable, fact_rows: DataFrame, calendar: DataFrame,
                  rewritten: list[str] | None) -> None:
     """Write the rows of the rewritten periods (or all), check keys on the written
