@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderyard import DEFAULT_AS_OF, INCREMENT_AS_OF
-from orderyard.plans import approx, behaviour, changes, completion, drift, extracts, quality, reports, staging, values, warehouse
+from orderyard.plans import approx, behaviour, changes, completion, drift, extracts, forecast, quality, reports, staging, values, warehouse
 from orderyard.sources.periods import PeriodTable
 from orderyard.streaming import feeds
 from orderyard.streaming.epochs import EpochStates, file_stream, run_to_end
@@ -133,6 +133,12 @@ def find_overruled_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     return values.find_overruled_values(load.accepted, load.model)
 
 
+def forecast_monthly_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly sales per market: the last year forecast from the years before, and the year to come."""
+    model = normalized_load(spark, sf_dir).model
+    return forecast.forecast_monthly_sales(forecast.monthly_history(model.order, model.order_product, model.geo))
+
+
 def find_price_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Order lines priced far from what their product usually costs."""
     return values.find_price_outliers(normalized_load(spark, sf_dir).model.order_product)

@@ -2,15 +2,19 @@
 
 from decimal import Decimal
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from orderyard import jobs
-from orderyard.plans import drift, values
+from orderyard.plans import drift, forecast, values
 from orderyard.plans import insight_sql as sql
 from orderyard.plans.feed import type_order_feed
+from orderyard.plans.forecast import carried_on
 from orderyard.schemas import ORDER_FEED_SCHEMA
 from tests.compare import assert_same_rows
+from tests.conftest import data_dir
 
 CASES = [
     (jobs.customer_retention, sql.CUSTOMER_RETENTION),
@@ -91,3 +95,22 @@ def test_prices_at_the_limit_are_no_outliers(spark):
         + [("z", "q", 1, Decimal("0.00"), Decimal("-5.00")), ("free", "p", 1, Decimal("1.00"), Decimal("99.00"))],
         "order_code string, product_code string, quantity int, discount decimal(5,2), sales decimal(12,2)")
     assert {r["order_code"] for r in values.find_price_outliers(lines).collect()} == {"o3", "o4", "o5"}
+
+
+def test_forecast_follows_growth_and_season():
+    months = np.arange(84)
+    sales = 1000 * 1.2 ** (months / 12) * (1 + 0.3 * np.sin(months * np.pi / 6))
+    ahead = carried_on(sales[:72], 0)
+    assert np.abs(ahead - sales[72:]).sum() < 0.5 * np.abs(sales[60:72] - sales[72:]).sum()
+
+
+def test_forecast_beats_repeating_the_last_year(spark):
+    rows = jobs.forecast_monthly_sales(spark, data_dir("sf0.01")).toPandas()
+    model = jobs.normalized_load(spark, data_dir("sf0.01")).model
+    history = forecast.monthly_history(model.order, model.order_product, model.geo).toPandas()
+    assert rows["sales"].isna().sum() == (~rows["sales"].isna()).sum() == 12 * history["market"].nunique()
+    held = rows.dropna().assign(month=lambda r: pd.to_datetime(r["month"]))
+    before = history.assign(month=pd.to_datetime(history["month"]) + pd.DateOffset(years=1)).rename(columns={"sales": "repeated"})
+    both = held.merge(before, on=["market", "month"])
+    assert len(both) == len(held)
+    assert (both["forecast"] - both["sales"]).abs().sum() < (both["repeated"] - both["sales"]).abs().sum()
