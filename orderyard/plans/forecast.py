@@ -45,14 +45,14 @@ def forecast_monthly_sales(history: DataFrame, ahead: int = AHEAD) -> DataFrame:
     come, so the first part tells how far the second can be trusted. A market with
     less than two years before the months held back has only forecasts to come.
     """
-    def fit(market: pd.DataFrame) -> pd.DataFrame:
+    def fit(key: tuple, market: pd.DataFrame) -> pd.DataFrame:
         market = market.sort_values("month")
         sales, months = market["sales"].to_numpy(), pd.to_datetime(market["month"])
         parts = []
         for known in ([len(sales) - ahead] if len(sales) >= ahead + 24 else []) + [len(sales)]:
             at = pd.date_range(months.iloc[0] + pd.DateOffset(months=known), periods=ahead, freq="MS")
             actual = sales[known:] if known < len(sales) else np.full(ahead, np.nan)
-            parts.append(pd.DataFrame({"market": market["market"].iloc[0], "month": at.date, "sales": actual,
+            parts.append(pd.DataFrame({"market": pd.Series([key[0]] * ahead, dtype=object), "month": at.date, "sales": actual,
                                        "forecast": carried_on(sales[:known], months.iloc[0].month - 1, ahead)}))
         return pd.concat(parts)
 
