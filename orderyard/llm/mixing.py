@@ -1,8 +1,10 @@
 """Mix sources to target weights with Pareto order sampling.
 
 Each source gets a target number of words. The ratio of target to source size
-gives every document of the source its whole copies for certain; the rest is an
-inclusion probability below 1. Documents are ranked by their random odds
+gives every document of the source its whole copies for certain. The words that
+are still missing come from one more copy of some documents. Longer documents
+are likelier to get it, as they carry more context: each document has an
+inclusion chance by its length, documents are ranked by their random odds
 divided by their inclusion odds, and the lowest ranks are taken until the
 source's words are reached.
 """
@@ -16,6 +18,8 @@ from orderyard.sources.inputs import read_table
 
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
+#: A document's chance of one more copy grows with this power of its length; 0 gives all the same chance.
+LENGTH_POWER = 0.5
 #: Mean number of documents that are ranked together.
 SLICE_ROWS = 10_000
 
@@ -52,8 +56,32 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_cop
         .select("source", "nth", "source_size", "n_docs", "target"))
 
 
-def mix_sources(docs: DataFrame, seed: int = 17, key: str = "doc_id", text: str = "text",
-                source: str = "source") -> DataFrame:
+def extra_copy_chances(classes: DataFrame, length_power: float = LENGTH_POWER) -> DataFrame:
+    """Add `chance`, that a document gets one more copy, to one row per source and length class.
+
+    Takes (nth, length_class, words, n_docs, extra), where `extra` is the number of
+    words that the source still needs. Chances are in proportion to a power of the
+    length, and the expected words are `extra`. Classes whose chance would pass 1
+    are taken whole; these are the longest ones, so they are found from there down.
+    """
+    source = Window.partitionBy("nth")
+    longer = source.orderBy(F.col("length_class").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    up_to_here = source.orderBy("length_class").rowsBetween(Window.unboundedPreceding, 0)
+    unsure = lambda value: F.sum(F.when(~F.col("certain"), value).otherwise(0)).over(source)
+    return (
+        classes.withColumn("weight", F.pow(F.lit(2.0), F.col("length_class") * length_power))
+        .withColumn("left", F.col("extra") - F.coalesce(F.sum("words").over(longer), F.lit(0)))
+        .withColumn("certain", (F.col("words") > 0) & (
+            F.col("left") * F.col("weight") >= F.sum(F.col("words") * F.col("weight")).over(up_to_here)))
+        .withColumn("words_left", F.col("extra") - F.sum(F.when(F.col("certain"), F.col("words")).otherwise(0)).over(source))
+        .withColumn("weighted", unsure(F.col("words") * F.col("weight")))
+        .withColumn("chance", F.when(F.col("certain"), 1.0).otherwise(
+            F.coalesce(F.col("words_left") * F.col("weight") / F.expr("nullif(weighted, 0)"), F.lit(0.0))))
+        .drop("weight", "left", "weighted"))
+
+
+def mix_sources(docs: DataFrame, seed: int = 17, key: str = "doc_id", text: str = "text", source: str = "source",
+                length_power: float = LENGTH_POWER) -> DataFrame:
     """Copies of each document in the mix.
 
     Columns: the key, size (words), source_size, target, copies (0 to 3). The
@@ -65,26 +93,43 @@ def mix_sources(docs: DataFrame, seed: int = 17, key: str = "doc_id", text: str
         F.col(key).alias("key"), F.col(source).cast("string").alias("source"), word_count(F.col(text)).alias("size"),
         # 52 bits of the hash, moved off 0 and 1, so that the odds are finite.
         ((F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), 12) + 0.5) / float(1 << 52)).alias("u"),
-        F.monotonically_increasing_id().alias("row")), "document-words")
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
-    ratio = F.coalesce(F.col("target") / F.expr("nullif(source_size, 0)"), F.lit(0.0))
-    targets = stored(
-        source_targets(sizes).withColumn("whole", F.floor(ratio)).withColumn("odds", ratio - F.col("whole"))
-        .withColumn("odds", F.col("odds") / (1 - F.col("odds")))
-        .withColumn("words_left", F.col("target") - F.col("whole") * F.col("source_size")), "source-targets")
+        F.monotonically_increasing_id().alias("row")).withColumn("length_class", F.length(F.bin("size"))), "document-words")
+    classes = stored(rows.groupBy("source", "length_class").agg(
+        F.sum("size").alias("words"), F.count("*").alias("n_docs")), "length-classes")
+    sizes = classes.groupBy("source").agg(F.sum("words").alias("source_size"), F.sum("n_docs").alias("n_docs"))
+    targets = (
+        source_targets(sizes).withColumnsRenamed({"source": "of_source", "n_docs": "source_docs"})
+        .withColumn("whole", F.floor(F.coalesce(F.col("target") / F.expr("nullif(source_size, 0)"), F.lit(0.0))))
+        .withColumn("extra", F.col("target") - F.col("whole") * F.col("source_size")))
+    chances = extra_copy_chances(
+        classes.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source"), length_power)
+    # Classes that are taken whole, or not at all, have no odds and draw nothing.
+    odds = F.when(~F.col("certain") & (F.col("chance") > 0), F.col("chance") / F.greatest(1 - F.col("chance"), F.lit(1e-12)))
+    chances = stored(
+        chances.withColumn("whole", F.col("whole") + F.col("certain").cast("int")).withColumn("odds", odds)
+        .withColumn("drawing", F.collect_list(F.when(F.col("odds").isNotNull(), F.struct("n_docs", "odds")))
+                    .over(Window.partitionBy("nth")))
+        .select(F.col("source").alias("of_source"), F.col("length_class").alias("of_class"), "nth", "source_size",
+                "source_docs", "target", "whole", "words_left", "odds", "drawing"), "copy-chances")
+    # Documents expected at or below a rank. It grows with the rank, so its slices follow the rank and are about equal.
+    below = F.aggregate("drawing", F.lit(0.0), lambda total, c: total + c["n_docs"] * (
+        c["odds"] * F.col("rank") / (1 + c["odds"] * F.col("rank"))))
     ranked = (
-        rows.join(targets, rows["source"].eqNullSafe(targets["source"])).drop("source")
-        # Sources that give whole copies only, or have no words, have no odds and draw nothing.
-        .withColumn("rank", F.col("u") / (1 - F.col("u")) / F.expr("nullif(odds, 0)"))
-        .withColumn("slice", F.floor(F.col("u") * F.ceil(F.col("n_docs") / SLICE_ROWS))))
+        rows.join(chances, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("length_class") == F.col("of_class")))
+        .withColumn("rank", F.col("u") / (1 - F.col("u")) / F.col("odds"))
+        .withColumn("slice", F.coalesce(
+            F.floor(below / SLICE_ROWS), -1 - F.floor(F.col("u") * F.ceil(F.col("source_docs") / SLICE_ROWS))))
+        .withColumn("ranked_size", F.when(F.col("rank").isNotNull(), F.col("size")).otherwise(0)))
     # Slices follow the rank's order within a source, so whole slices are summed first.
     by_slice = Window.partitionBy("nth").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = stored(ranked.groupBy("nth", "slice").agg(F.sum("size").alias("words")).select(
+    slices = stored(ranked.groupBy("nth", "slice").agg(F.sum("ranked_size").alias("words")).select(
         "nth", "slice", F.coalesce(F.sum("words").over(by_slice), F.lit(0)).alias("words_before")), "mixing-slices")
     inside = Window.partitionBy("nth", "slice").orderBy("rank", "row").rowsBetween(Window.unboundedPreceding, 0)
     drawn = stored(
-        ranked.withColumn("words_to_here", F.sum("size").over(inside)).join(slices, ["nth", "slice"])
-        .withColumn("drawn", (F.col("words_before") + F.col("words_to_here") <= F.col("words_left")) & (F.col("odds") > 0))
+        ranked.select("nth", "slice", "row", "key", "size", "ranked_size", "source_size", "target", "whole", "words_left", "rank")
+        .withColumn("words_to_here", F.sum("ranked_size").over(inside)).join(slices, ["nth", "slice"])
+        .withColumn("drawn", F.col("rank").isNotNull()
+                    & (F.col("words_before") + F.col("words_to_here") <= F.col("words_left")))
         .select("nth", "row", "key", "size", "source_size", "target", "whole", "words_left", "rank", "drawn"),
         "drawn-documents")
     # The draw stops short of the document that would pass the target. One more document closes most of the gap.
@@ -92,7 +137,7 @@ def mix_sources(docs: DataFrame, seed: int = 17, key: str = "doc_id", text: str
     gaps = stored(drawn.groupBy("nth").agg(gap.alias("gap")), "mixing-gaps")
     miss = F.abs(F.col("gap") - F.col("size"))
     closing = stored(
-        drawn.join(gaps, "nth").where(~F.col("drawn") & (miss < F.col("gap")))
+        drawn.join(gaps, "nth").where(~F.col("drawn") & F.col("rank").isNotNull() & (miss < F.col("gap")))
         .groupBy("nth").agg(F.min(F.struct(miss.alias("miss"), "rank", "row")).alias("best"))
         .select("nth", F.col("best.row").alias("closing")), "closing-documents")
     more = (F.col("drawn") | F.coalesce(F.col("row") == F.col("closing"), F.lit(False))).cast("int")

@@ -99,6 +99,31 @@ def test_mix_with_a_source_at_its_limit_and_one_without_words(spark):
     assert abs(taken - next(r["target"] for source, r in rows if source == "b")) < 9
 
 
+def test_longer_documents_are_drawn_at_their_stated_chance(spark):
+    """Two sources: the first wants 15/7 of its words, the second 3/7."""
+    lengths = (3, 12, 50)
+    docs = spark.range(24_000).selectExpr(
+        "id as doc_id", "if(id % 3 = 0, 'a', 'b') as source",
+        "repeat('w ', element_at(array(3, 12, 50), cast(id div 3 % 3 as int) + 1)) as text")
+    rows = mixing.mix_sources(docs).groupBy("source_size", "target", "size").agg(
+        F.avg("copies").alias("copies"), F.min("copies").alias("least"), F.max("copies").alias("most")).collect()
+    assert len(rows) == 2 * len(lengths)
+    for target in {r["target"] for r in rows}:
+        own = sorted((r for r in rows if r["target"] == target), key=lambda r: r["size"])
+        ratio = target / own[0]["source_size"]
+        extra = (ratio % 1) * sum(lengths)
+        weights = [2 ** (n.bit_length() / 2) for n in lengths]
+        free = [0, 1, 2]
+        while True:  # the plain way: take out whoever passes 1 and share again
+            level = (extra - sum(lengths[i] for i in range(3) if i not in free)) / sum(lengths[i] * weights[i] for i in free)
+            if not (over := [i for i in free if level * weights[i] >= 1]):
+                break
+            free = [i for i in free if i not in over]
+        chance = [level * weights[i] if i in free else 1.0 for i in range(3)]
+        assert [r["copies"] - int(ratio) for r in own] == pytest.approx(chance, abs=0.04)
+        assert all(r["most"] - r["least"] <= 1 for r in own)
+
+
 def test_pieces_join_to_the_ids_of_the_tokenizer_library(spark):
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]
