@@ -854,14 +854,12 @@ def _order_stream(spark: SparkSession, sf_dir: str):
 
 def stream_order_feed_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Order lines kept current from the order feed read as a stream (latest row wins)."""
-    states = _order_stream(spark, sf_dir)
-    return states.store(states.latest()).read("order_product").select("order_code", "product_code", *MEASURES)
+    return feeds.read_state(_order_stream(spark, sf_dir), "order_product").select("order_code", "product_code", *MEASURES)
 
 
 def stream_daily_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines, sales and profit per order date, kept from the order feed read as a stream."""
-    states = _order_stream(spark, sf_dir)
-    return states.store(states.latest()).read("daily_sales").select("order_date", "line_count", "sales", "profit")
+    return feeds.read_state(_order_stream(spark, sf_dir), "daily_sales").select("order_date", "line_count", "sales", "profit")
 
 
 def stream_return_flags(spark: SparkSession, sf_dir: str) -> DataFrame:

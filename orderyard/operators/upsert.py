@@ -8,6 +8,8 @@ NULL in the source overwrites a stored value.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,14 +37,15 @@ def upsert_by_key(cur: DataFrame | None, src: DataFrame, keys: list[str], as_of:
                   id_col: str | None = None, update_cols: list[str] = (),
                   insert_cols: list[str] = (), order_col: str | None = None,
                   null_safe: bool = False, restamp: bool = True,
-                  start_id: int | None = None) -> DataFrame:
+                  start_id: int | None = None, changes_only: bool = False) -> DataFrame:
     """Next state of a keyed table after applying `src` (one row per key).
 
     New keys are inserted, with dense ids after the current maximum in ascending
     key order when `id_col` is given. Existing keys keep their ids and
     `insert_cols`, and take the source's `update_cols` unless `order_col` is
     given and the stored row is newer. Every matched row is restamped with
-    `as_of`, even when no value changed.
+    `as_of`, even when no value changed. With `changes_only` the result holds only
+    the rows that the source names; `with_changes` puts them over the state.
     """
     update_cols, insert_cols = list(update_cols), list(insert_cols)
     carried = keys + insert_cols + update_cols + ([order_col] if order_col else [])
@@ -64,7 +67,11 @@ def upsert_by_key(cur: DataFrame | None, src: DataFrame, keys: list[str], as_of:
     cur = cur.withColumn("_present", F.lit(True))
     cond = _key_condition(cur, s, keys, ["_s_" + k for k in keys], null_safe)
     # Without ids, one join gives new rows too; with them, new rows are numbered apart.
-    joined = cur.join(s, cond, "left" if id_col else "full_outer")
+    if changes_only:
+        how = "inner" if id_col else "right"
+    else:
+        how = "left" if id_col else "full_outer"
+    joined = cur.join(s, cond, how)
     matched, is_new = F.col("_s_present").isNotNull(), F.col("_present").isNull()
     take_src = matched
     if order_col:
@@ -82,6 +89,24 @@ def upsert_by_key(cur: DataFrame | None, src: DataFrame, keys: list[str], as_of:
     return existing.select(*ids, *carried, *tail).unionByName(with_ids(new_rows, start))
 
 
+def with_changes(whole: DataFrame, changes: list[DataFrame], keys: list[str]) -> DataFrame:
+    """A table with later changes put over it, the newest last; nulls in keys are equal.
+
+    Only changed rows are grouped, and the whole table is read once, so the cost
+    of a lookup hardly grows while the changes are few.
+    """
+    if not changes:
+        return whole
+    recent = changes[0]
+    if len(changes) > 1:
+        row = F.struct(*[c for c in whole.columns if c not in keys])
+        recent = reduce(DataFrame.unionByName, [c.withColumn("_nth", F.lit(n)) for n, c in enumerate(changes)])
+        recent = recent.groupBy(*keys).agg(F.max_by(row, "_nth").alias("_row")).select(*keys, "_row.*")
+    changed = _prefixed(recent.select(*keys), "_c_")
+    kept = whole.join(changed, _key_condition(whole, changed, keys, ["_c_" + k for k in keys], True), "left_anti")
+    return kept.unionByName(recent)
+
+
 def check_unique(src: DataFrame, keys: list[str], what: str) -> None:
     """Raise RepeatedKeyError when any key occurs more than once in a merge source."""
     repeated = src.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).collect()

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, fields
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,13 @@ PRODUCT_CODE_WIDTH = 30
 MODEL_TABLES = ["segment", "geo", "ship_mode", "category", "subcategory",
                 "product", "customer", "order", "order_product", "return"]
 
+# What names a row of each table in the feed.
+TABLE_KEYS = {
+    "segment": ["segment_name"], "geo": GEO_PARTS, "ship_mode": ["ship_mode_name"], "category": ["category_name"],
+    "subcategory": ["subcategory_name"], "product": ["product_code"], "customer": ["customer_code"],
+    "order": ["order_code"], "order_product": ["order_code", "product_code"], "return": ["order_code"],
+}
+
 ORDER_HEADER = ["order_date", "ship_date", "order_priority", "customer_id",
                 "ship_mode_id", "geo_id"]
 
@@ -83,14 +91,18 @@ def _names(accepted: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def apply_batch(accepted: DataFrame, returns: DataFrame | None, cur: Model | None,
-                as_of: str, put: Put, stored: bool = False) -> Model:
+                as_of: str, put: Put, stored: bool = False,
+                changes_only: bool = False) -> Model:
     """Upsert one batch of accepted feed rows (and return rows) into the model.
 
     `put(name, build)` publishes a table state and returns it read back; a
     restartable caller may return an already published state instead of building.
     The ten tables each read the accepted rows, so these are published first unless
-    they are `stored` rows already; the typing plan then runs once.
+    they are `stored` rows already; the typing plan then runs once. With
+    `changes_only`, `build` gives only the rows that the batch touches, and `put`
+    has to return them put over the current state.
     """
+    upsert = partial(upsert_by_key, changes_only=changes_only)
     if not stored:
         rows = accepted
         accepted = put("accepted_rows", lambda: rows)
@@ -98,16 +110,16 @@ def apply_batch(accepted: DataFrame, returns: DataFrame | None, cur: Model | Non
     def current(name):
         return None if cur is None else cur.table(name)
 
-    segment = put("segment", lambda: upsert_by_key(
+    segment = put("segment", lambda: upsert(
         current("segment"), _names(accepted, "segment", "segment_name"), ["segment_name"],
         as_of, id_col="segment_id"))
-    geo = put("geo", lambda: upsert_by_key(
+    geo = put("geo", lambda: upsert(
         current("geo"), accepted.select(*GEO_PARTS).distinct(), GEO_PARTS, as_of,
         id_col="geo_id", null_safe=True))
-    ship_mode = put("ship_mode", lambda: upsert_by_key(
+    ship_mode = put("ship_mode", lambda: upsert(
         current("ship_mode"), _names(accepted, "ship_mode", "ship_mode_name"),
         ["ship_mode_name"], as_of, id_col="ship_mode_id"))
-    category = put("category", lambda: upsert_by_key(
+    category = put("category", lambda: upsert(
         current("category"), _names(accepted, "category", "category_name"),
         ["category_name"], as_of, id_col="category_id"))
 
@@ -119,7 +131,7 @@ def apply_batch(accepted: DataFrame, returns: DataFrame | None, cur: Model | Non
         return first.join(cats, "category").select(
             F.col("sub_category").alias("subcategory_name"), "category_id")
 
-    subcategory = put("subcategory", lambda: upsert_by_key(
+    subcategory = put("subcategory", lambda: upsert(
         current("subcategory"), subcategory_source(), ["subcategory_name"], as_of,
         id_col="subcategory_id", insert_cols=["category_id"]))
 
@@ -132,7 +144,7 @@ def apply_batch(accepted: DataFrame, returns: DataFrame | None, cur: Model | Non
         return latest_by(resolved, ["product_code"], ["product_name", "subcategory_id"]) \
             .withColumnRenamed("row_id", "src_row_id")
 
-    product = put("product", lambda: upsert_by_key(
+    product = put("product", lambda: upsert(
         current("product"), product_source(), ["product_code"], as_of, id_col="product_id",
         update_cols=["product_name", "subcategory_id"], order_col="src_row_id"))
 
@@ -144,7 +156,7 @@ def apply_batch(accepted: DataFrame, returns: DataFrame | None, cur: Model | Non
         return latest_by(resolved, ["customer_code"], ["customer_name", "segment_id"]) \
             .withColumnRenamed("row_id", "src_row_id")
 
-    customer = put("customer", lambda: upsert_by_key(
+    customer = put("customer", lambda: upsert(
         current("customer"), customer_source(), ["customer_code"], as_of, id_col="customer_id",
         update_cols=["customer_name", "segment_id"], order_col="src_row_id"))
 
@@ -160,7 +172,7 @@ def apply_batch(accepted: DataFrame, returns: DataFrame | None, cur: Model | Non
             geos, null_safe_condition_renamed(latest, geos, GEO_PARTS))
         return located.select("order_code", *ORDER_HEADER, F.col("row_id").alias("src_row_id"))
 
-    order = put("order", lambda: upsert_by_key(
+    order = put("order", lambda: upsert(
         current("order"), order_source(), ["order_code"], as_of, id_col="order_id",
         update_cols=ORDER_HEADER, order_col="src_row_id"))
 
@@ -170,12 +182,17 @@ def apply_batch(accepted: DataFrame, returns: DataFrame | None, cur: Model | Non
         products = product.select("product_code", "product_id")
         return with_order.join(products, "product_code").withColumnRenamed("row_id", "src_row_id")
 
-    order_product = put("order_product", lambda: upsert_by_key(
+    order_product = put("order_product", lambda: upsert(
         current("order_product"), line_source(), ["order_code", "product_code"], as_of,
         insert_cols=["order_id", "product_id"], update_cols=MEASURES, order_col="src_row_id"))
 
     def return_source():
         flagged = order.select("order_id", "order_code")
+        if changes_only:
+            touched = accepted.select("order_code")
+            if returns is not None:
+                touched = touched.union(returned_order_codes(returns).select("order_code"))
+            flagged = flagged.join(touched.distinct(), "order_code", "left_semi")
         if returns is not None:
             hits = returned_order_codes(returns).withColumn("_hit", F.lit(True))
             flagged = flagged.join(hits, "order_code", "left")
@@ -190,7 +207,7 @@ def apply_batch(accepted: DataFrame, returns: DataFrame | None, cur: Model | Non
         flag = F.when(F.col("_hit") | (F.col("_was") == "Y"), "Y").otherwise("N")
         return flagged.select("order_id", "order_code", flag.alias("returned_flag"))
 
-    returns_table = put("return", lambda: upsert_by_key(
+    returns_table = put("return", lambda: upsert(
         current("return"), return_source(), ["order_code"], as_of,
         insert_cols=["order_id"], update_cols=["returned_flag"]))
 

@@ -5,7 +5,7 @@ import pytest
 from orderyard.plans.pipeline import load_in_batches
 from orderyard.schemas import MEASURES, ORDER_FEED_SCHEMA
 from orderyard.streaming.epochs import EpochStates
-from orderyard.streaming.feeds import daily_totals, order_feed_handler, read_model
+from orderyard.streaming.feeds import daily_totals, order_feed_handler, read_model, read_state
 from tests.test_edge_cases import feed_row
 
 TIMES = ["2024-01-01 00:00:00", "2024-01-02 00:00:00"]
@@ -57,6 +57,5 @@ def test_streamed_batches_equal_one_load(spark, scratch, whole):
     handle = order_feed_handler(states, TIMES[0])
     for epoch, (batch, _) in enumerate(feeds(spark, FIRST, SECOND)):
         handle(batch, epoch)
-    last = states.store(states.latest())
-    assert contents(read_model(last)) == contents(whole)
-    assert set(last.read("daily_sales").collect()) == set(daily_totals(whole.order_product, whole.order).collect())
+    assert contents(read_model(states)) == contents(whole)
+    assert set(read_state(states, "daily_sales").collect()) == set(daily_totals(whole.order_product, whole.order).collect())
