@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderyard import DEFAULT_AS_OF, INCREMENT_AS_OF
-from orderyard.plans import approx, behaviour, changes, completion, drift, extracts, forecast, quality, reports, staging, values, warehouse
+from orderyard.plans import approx, behaviour, changes, completion, drift, extracts, forecast, quality, reports, return_risk, staging, values, warehouse
 from orderyard.sources.periods import PeriodTable
 from orderyard.streaming import feeds
 from orderyard.streaming.epochs import EpochStates, file_stream, run_to_end
@@ -139,6 +139,11 @@ def forecast_monthly_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     return forecast.forecast_monthly_sales(forecast.monthly_history(model.order, model.order_product, model.geo))
 
 
+def predict_order_returns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every order's chance of being returned, learnt from the flags of four orders in five."""
+    return return_risk.predict_order_returns(normalized_load(spark, sf_dir).model)
+
+
 def find_price_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Order lines priced far from what their product usually costs."""
     return values.find_price_outliers(normalized_load(spark, sf_dir).model.order_product)
