@@ -137,17 +137,51 @@ def test_pieces_join_to_the_ids_of_the_tokenizer_library(spark):
         assert all(r["length"].bit_count() == 1 and r["length"] <= 1024 and r["doc_tokens"] == len(ids) for r in own)
 
 
-def test_token_counts_match_the_library_however_texts_are_cut(monkeypatch):
-    from sentencepiece import SentencePieceProcessor
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    model, transducer = SentencePieceProcessor(model_file=path), token_counts.CountingTransducer(path)
+def sentencepiece_path():
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def odd_texts(count):
+    """Made up for the test: spaces in rows, characters without a piece, signs of the model, long runs."""
     draw = random.Random(1)
-    parts = [" ", "  ", "\n", "a", "the", "▁", "<s>", "é", "日本", "\x00", "123", "😀", " \n"]  # deliberately odd texts
-    for chunk in (1, 5, 1000):
-        monkeypatch.setattr(token_counts, "CHUNK_CHARS", chunk)
-        for _ in range(1500):
-            text = "".join(draw.choices(parts, k=draw.randint(0, 12)))
-            assert transducer.count(text) == len(model.encode(text)), repr(text)
+    parts = [" ", "  ", "\n", "a", "the", "ing", "er", "▁", "<s>", "é", "日本", "\x00", "123", "😀", " \n", "aaaa", "====", "    "]
+    for _ in range(count):
+        yield "".join(draw.choices(parts, k=draw.randint(0, 12)) if draw.random() < 0.5
+                      else draw.choices("abcdeinorst =-/", k=draw.randint(0, 40)))
+
+
+def test_token_counts_match_the_library_however_texts_are_cut():
+    from sentencepiece import SentencePieceProcessor
+    model, transducer = SentencePieceProcessor(model_file=sentencepiece_path()), token_counts.CountingTransducer(sentencepiece_path())
+    for text in odd_texts(6000):
+        expected = len(model.encode(text))
+        signed = token_counts.SPACE + text.replace(" ", token_counts.SPACE) if text else ""
+        assert transducer.tokens(signed) == expected, repr(text)
+        for size in (1, 5):
+            chunks = [signed[n:n + size] for n in range(0, len(signed), size)] or [""]
+            assert transducer.total([transducer.read(chunk) for chunk in chunks]) == expected, repr(text)
+
+
+def test_token_counts_stay_right_when_transitions_are_compiled_afresh(monkeypatch):
+    from sentencepiece import SentencePieceProcessor
+    monkeypatch.setattr(token_counts, "KEPT_TRANSITIONS", 50)
+    model, transducer = SentencePieceProcessor(model_file=sentencepiece_path()), token_counts.CountingTransducer(sentencepiece_path())
+    for text in filter(None, odd_texts(300)):
+        assert transducer.tokens(token_counts.SPACE + text.replace(" ", token_counts.SPACE)) == len(model.encode(text))
+    assert transducer.compiled <= 50
+
+
+def test_long_texts_are_counted_in_chunks_and_every_row_is_kept(spark, monkeypatch):
+    from sentencepiece import SentencePieceProcessor
+    monkeypatch.setattr(token_counts, "CHUNK_CHARS", 20)
+    model = SentencePieceProcessor(model_file=sentencepiece_path())
+    texts = [*odd_texts(200), None, "", "x" * 20, "x" * 500, "x" * 500, "word " * 300, "word " * 300]
+    keys = [None if n % 50 == 0 else n // 2 for n in range(len(texts))]  # null and repeated keys
+    docs = spark.createDataFrame([(k, t, "y", -1) for k, t in zip(keys, texts)], "doc_id long, text string, digest string, n_tokens int")
+    rows = token_counts.count_tokens(docs, sentencepiece_path())
+    expected = [(k, len((t or "").encode()), len(model.encode(t or ""))) for k, t in zip(keys, texts)]
+    assert sorted(map(repr, map(tuple, rows.collect()))) == sorted(map(repr, expected))
+    assert token_counts.count_tokens(docs.limit(0), sentencepiece_path()).count() == 0
 
 
 def jaccard_components(texts, words, percent):
