@@ -209,8 +209,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_
     classes = [usable.where(F.col("toxic") == c).select("doc_id", "toxic", order).orderBy("draw", "doc_id").limit(per_class)
                for c in (0, 1)]
     drawn = classes[0].unionByName(classes[1])
-    # 2 * per_class rows at most; of equal texts one is enough.
-    sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").dropDuplicates(["text", "toxic"])
+    # 2 * per_class rows at most; of equal texts one is enough, and the least draw decides its half in every run.
+    sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").groupBy("text", "toxic").agg(
+        F.min("draw").alias("draw"))
     return stored(sample.select("text", F.col("toxic").cast("int").alias("toxic"),
                                 (F.col("draw") % 2 != 0).cast("int").alias("half")), "labelled-sample")
 

@@ -316,3 +316,12 @@ def test_long_runs_cost_no_more_than_their_length():
     zeros = "0" * 5000 + "1.2.3.4"
     found = personal_data.personal_spans(f"jo.doe@mail.example {zeros} " + "a" * 1_000_000 + " jo.doe")
     assert [(kind, end - start) for kind, start, end, _ in found] == [("email", 19), ("ip", len(zeros)), ("email", 6)]
+
+
+def test_equal_labelled_texts_fall_into_the_same_half_in_every_order(spark):
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id") % 20).alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    samples = [sorted(map(tuple, toxicity.labelled_sample(rows, labels).collect())) for rows in (
+        docs.coalesce(1), docs.orderBy(F.desc("doc_id")), docs.repartition(7, "doc_id"))]
+    assert samples[0] == samples[1] == samples[2]
+    assert len(samples[0]) == 20 and {half for *_, half in samples[0]} == {0, 1}
