@@ -28,7 +28,9 @@ def order_traits(model: Model) -> DataFrame:
     sales = F.sum("sales").cast("double")
 
     def of_sales(part: Column) -> Column:
-        return F.try_divide(part.cast("double"), F.abs(sales))
+        """Between -1 and 1, also where sales are next to nothing."""
+        part = part.cast("double")
+        return F.try_divide(part, F.abs(sales) + F.abs(part))
 
     lines = model.order_product.groupBy("order_id").agg(
         F.count(F.lit(1)).cast("double").alias("line_count"), F.log1p(F.greatest(sales, F.lit(0.0))).alias("log_sales"),

@@ -1,5 +1,7 @@
 """Chances of returns: held-out orders that the fit never saw, and odd orders."""
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -47,6 +49,14 @@ def test_without_orders_or_without_returns(spark):
     assert all(r["return_chance"] < 0.01 for r in return_risk.return_chances(kept, return_risk.fit_return_risk(kept)).collect())
 
 
+def test_shares_stay_bounded_when_sales_are_next_to_nothing(spark, sf_dir):
+    model = jobs.normalized_load(spark, sf_dir).model
+    tiny = replace(model, order_product=model.order_product.withColumn("sales", F.lit("0.01").cast("decimal(12,2)")))
+    for traits in (return_risk.order_traits(tiny), return_risk.order_traits(model)):
+        shares = traits.agg(F.max(F.abs("loss_share")), F.max(F.abs("shipping_share"))).first()
+        assert all(0 < share <= 1 for share in shares)
+
+
 def test_every_order_gets_a_chance_and_its_own_flag(spark, sf_dir):
     rows = jobs.predict_order_returns(spark, sf_dir).collect()
     flags = {r["order_code"]: r["returned_flag"] == "Y" for r in jobs.flag_returns(spark, sf_dir).collect()}
