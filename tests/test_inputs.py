@@ -8,6 +8,7 @@ from orderyard import jobs
 from orderyard.functions.numbers import parse_decimal, parse_whole
 from orderyard.plans.warehouse import build_dim_date, facts_outside_calendar
 from orderyard.schemas import RETURN_FEED_SCHEMA
+from orderyard.sources import csv
 from orderyard.sources.csv import reload_return_staging, text_fields
 from orderyard.sources.store import FileSystem, TableStore
 from orderyard.streaming.epochs import file_stream, run_to_end
@@ -94,3 +95,12 @@ def test_fingerprint_changes_with_the_files(spark, scratch):
     assert files.fingerprint(f"{scratch}/t") == before
     spark.range(3).write.parquet(f"{scratch}/t/b.parquet")
     assert files.fingerprint(f"{scratch}/t") != before
+
+
+def test_written_extracts_are_cut_into_files_and_give_their_checksum(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv, "FILE_ROWS", 10)
+    rows = spark.range(35).select("id", F.when(F.col("id") % 3 > 0, F.concat(F.lit("a\n,"), "id")).alias("name")).coalesce(1)
+    written = csv.write_headerless_csv(rows, f"{scratch}/rows")
+    assert written == csv.content_checksum(text_fields(rows))
+    assert len([n for n in FileSystem(spark, scratch).list_names(f"{scratch}/rows") if n.endswith(".csv")]) == 4
+    csv.check_round_trip(written, csv.read_headerless_csv(spark, f"{scratch}/rows", ["id", "name"]), "rows")
