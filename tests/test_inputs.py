@@ -8,6 +8,7 @@ from orderyard import jobs
 from orderyard.functions.numbers import parse_decimal, parse_whole
 from orderyard.plans.warehouse import build_dim_date, facts_outside_calendar
 from orderyard.schemas import RETURN_FEED_SCHEMA
+from orderyard.plans import staging
 from orderyard.sources import csv
 from orderyard.sources.csv import reload_return_staging, text_fields
 from orderyard.sources.store import FileSystem, TableStore
@@ -104,3 +105,15 @@ def test_written_extracts_are_cut_into_files_and_give_their_checksum(spark, scra
     assert written == csv.content_checksum(text_fields(rows))
     assert len([n for n in FileSystem(spark, scratch).list_names(f"{scratch}/rows") if n.endswith(".csv")]) == 4
     csv.check_round_trip(written, csv.read_headerless_csv(spark, f"{scratch}/rows", ["id", "name"]), "rows")
+
+
+def test_staging_parses_each_extract_row_once(spark, scratch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def parse(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+    rows = spark.range(20).selectExpr("id", "id % 4 > 0 AS accepted", "if(id % 4 > 0, null, 'bad id') AS reject_reason")
+    staged = staging.stage_once(TableStore(spark, f"{scratch}/staging"), "stg", lambda: rows.mapInArrow(parse, rows.schema))
+    assert (staged.filter("accepted").count(), staged.filter("NOT accepted").count(), parsed.value) == (15, 5, 20)
