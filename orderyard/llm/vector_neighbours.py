@@ -43,8 +43,10 @@ def unit_rows(vectors: list[np.ndarray]) -> np.ndarray:
 def _padded(vectors: Sequence[np.ndarray], width: int) -> np.ndarray:
     """Unit vectors of one width; shorter and longer vectors only need some leaf of their own kind."""
     full = np.zeros((len(vectors), width))
-    for i, v in enumerate(vectors):
-        full[i, :min(len(v), width)] = unit_rows([v])[0][:width]
+    sizes = np.array([len(v) for v in vectors])
+    for size in np.unique(sizes):
+        at = np.flatnonzero(sizes == size)
+        full[at, :min(size, width)] = unit_rows([vectors[i] for i in at])[:, :width]
     return full
 
 
