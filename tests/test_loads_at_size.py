@@ -1,8 +1,9 @@
 """Loads read only the tables that they need, and move whole rows only where they have to."""
 
 import os
+from decimal import Decimal
 
-from orderyard import jobs
+from orderyard import DEFAULT_AS_OF, jobs
 from orderyard.operators.latest import equal_rows_once, latest_by
 from orderyard.plans import quality, values
 from orderyard.plans.normalize import rows_with_keys
@@ -69,3 +70,15 @@ def test_extract_files_are_checked_once(spark, sf_dir, scratch, monkeypatch):
     assert jobs.write_extract_files(spark, model, scratch) == first
     assert sorted(calls) == sorted(first)
     assert TableStore(spark, f"{scratch}/checked").has("order_lines")
+
+
+def test_prices_are_counted_as_whole_numbers_and_round_half_up(spark):
+    lines = spark.createDataFrame(
+        [("a", "p", 1, Decimal("0.00"), Decimal("1.00"))] * 5
+        + [("b", "p", 32, Decimal("0.00"), Decimal("100.01")), ("c", "p", 32, Decimal("0.00"), Decimal("-100.01")),
+           ("d", "p", 1, Decimal("0.99"), Decimal("9999999999.99")), ("e", "p", 2147483647, Decimal("-999.99"), Decimal("0.01"))],
+        "order_code string, product_code string, quantity int, discount decimal(5,2), sales decimal(12,2)")
+    found = values.find_price_outliers(lines)
+    assert {r["order_code"]: str(r["unit_price"]) for r in found.collect()} == {
+        "b": "3.1253", "c": "-3.1253", "d": "999999999999.0000", "e": "0.0000"}
+    assert "decimal(38" not in _plan(found)
