@@ -70,9 +70,11 @@ def return_chances(traits: DataFrame, risk: PipelineModel) -> DataFrame:
         "order_code", "returned", held_out().alias("held_out"), vector_to_array("probability")[1].alias("return_chance"))
 
 
-def predict_order_returns(model: Model) -> DataFrame:
-    """Every order's chance of being returned, beside its return flag."""
-    traits = order_traits(model)
+def predict_order_returns(traits: DataFrame) -> DataFrame:
+    """Every order's chance of being returned, beside its return flag.
+
+    The traits are read for the fit and again for the chances, so they should be stored.
+    """
     risk = fit_return_risk(traits)
     if risk is None:
         return traits.select("order_code", "returned", held_out().alias("held_out"), F.lit(None).cast("double").alias("return_chance"))

@@ -72,6 +72,12 @@ def test_extract_files_are_checked_once(spark, sf_dir, scratch, monkeypatch):
     assert TableStore(spark, f"{scratch}/checked").has("order_lines")
 
 
+def test_order_traits_are_stored_before_they_are_learnt_from(spark, sf_dir):
+    rows = jobs.predict_order_returns(spark, sf_dir)
+    traits = TableStore(spark, jobs._run_root(spark, sf_dir, "return-risk")).published("order_traits")
+    assert traits and "Join" not in _plan(rows)
+
+
 def test_prices_are_counted_as_whole_numbers_and_round_half_up(spark):
     lines = spark.createDataFrame(
         [("a", "p", 1, Decimal("0.00"), Decimal("1.00"))] * 5
