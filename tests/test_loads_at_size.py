@@ -72,6 +72,16 @@ def test_extract_files_are_checked_once(spark, sf_dir, scratch, monkeypatch):
     assert TableStore(spark, f"{scratch}/checked").has("order_lines")
 
 
+def test_return_flags_need_orders_but_no_lines(spark, sf_dir, scratch):
+    folder = _folder_with(scratch, sf_dir, "order_feed", "return_feed")
+    flags = jobs.flag_returns(spark, folder)
+    store = TableStore(spark, jobs._run_root(spark, folder, "model", DEFAULT_AS_OF))
+    assert store.has("order") and not any(store.has(t) for t in ("product", "order_product", "dropped"))
+    whole = jobs.normalized_load(spark, folder).model
+    assert store.has("order_product")
+    assert sorted(flags.collect()) == sorted(whole.returns.select(*flags.columns).collect()) != []
+
+
 def test_order_traits_are_stored_before_they_are_learnt_from(spark, sf_dir):
     rows = jobs.predict_order_returns(spark, sf_dir)
     traits = TableStore(spark, jobs._run_root(spark, sf_dir, "return-risk")).published("order_traits")
