@@ -82,6 +82,18 @@ def test_return_flags_need_orders_but_no_lines(spark, sf_dir, scratch):
     assert sorted(flags.collect()) == sorted(whole.returns.select(*flags.columns).collect()) != []
 
 
+def test_customer_ids_need_no_orders_and_equal_those_of_whole_batches(spark, sf_dir, scratch):
+    folder = _folder_with(scratch, sf_dir, "return_feed")
+    # Few rows, so that some customers come with the second half only.
+    spark.read.parquet(f"{sf_dir}/order_feed.parquet").where("row_id % 20 = 0").write.parquet(f"{folder}/order_feed.parquet")
+    ids = {r["customer_code"]: (r["customer_id"], r["is_new"]) for r in jobs.assign_surrogate_keys(spark, folder).collect()}
+    assert not any("batches" in key and folder in key for key in jobs._RUNS)
+    whole = jobs.batched_load(spark, folder)
+    before = {r["customer_code"] for r in whole.first.model.customer.collect()}
+    assert ids == {r["customer_code"]: (r["customer_id"], r["customer_code"] not in before) for r in whole.second.model.customer.collect()}
+    assert {new for _, new in ids.values()} == {False, True}
+
+
 def test_order_traits_are_stored_before_they_are_learnt_from(spark, sf_dir):
     rows = jobs.predict_order_returns(spark, sf_dir)
     traits = TableStore(spark, jobs._run_root(spark, sf_dir, "return-risk")).published("order_traits")
