@@ -3,8 +3,11 @@
 import os
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from orderyard import DEFAULT_AS_OF, jobs
 from orderyard.operators.latest import equal_rows_once, latest_by
+from orderyard.operators.lookup import spread
 from orderyard.plans import quality, values
 from orderyard.plans.normalize import rows_with_keys
 from orderyard.sources import csv
@@ -110,3 +113,23 @@ def test_prices_are_counted_as_whole_numbers_and_round_half_up(spark):
     assert {r["order_code"]: str(r["unit_price"]) for r in found.collect()} == {
         "b": "3.1253", "c": "-3.1253", "d": "999999999999.0000", "e": "0.0000"}
     assert "decimal(38" not in _plan(found)
+
+
+def test_rows_of_one_row_group_are_spread_over_all_cores(spark, scratch):
+    spark.range(40_000, numPartitions=1).selectExpr("id", "sha2(string(id), 256) AS v").write.parquet(f"{scratch}/one")
+    sizes = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in sizes}
+    try:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+        one, cores = spark.read.parquet(f"{scratch}/one"), spark.sparkContext.defaultParallelism
+        assert one.rdd.getNumPartitions() > cores  # many pieces, of which one has all the rows
+        rows = spread(one)
+        most = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        assert most * cores <= 2 * 40_000
+        assert rows.distinct().count() == rows.count() == 40_000
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    even = spark.range(1000, numPartitions=cores)
+    assert spread(even) is even
